@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.page_rules import PageRules
 from vitrine.functions.page_udfs import page_facts_col
 from vitrine.operators.latest import latest_by_key
+from vitrine.session import spread
 
 # An article line: "Ref" or "Réf" (é as one code point) and any character but a
 # newline, or a SKU of four parts of 3+ capitals or digits followed by a space.
@@ -25,7 +26,7 @@ DETAILS_DROPPED_NODES = 2
 
 def capture_facts(page_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     """Every capture with its page answers (``facts``) in place of its markup."""
-    return page_captures.select(
+    return spread(page_captures).select(
         "url", "capture_id", "fetched_at", "status", page_facts_col("html", rules).alias("facts")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.page_rules import PageRules
 from vitrine.functions.page_udfs import answer_text_col
 from vitrine.operators.latest import latest_by_key
+from vitrine.session import spread
 
 # Separator of list items packed into one text for translation and exchange.
 PACK_SEP = ",,,"
@@ -17,7 +18,7 @@ PACK_SEP = ",,,"
 
 def answered_captures(translation_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     """Every translator capture with its answer (NULL when the page has no result)."""
-    return translation_captures.select(
+    return spread(translation_captures).select(
         "capture_id", "src_lang", "dst_lang", "text", "fetched_at", answer_text_col("html", rules).alias("translated")
     )
 

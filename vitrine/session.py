@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[str] = set()
@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "vitrine", shuffle_p
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -77,3 +78,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "vitrine", "rdd"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step at least one input partition per core.
+
+    A scan of a large table already has many partitions and passes through
+    untouched; only an input with fewer partitions than the cluster has cores
+    (a small table in one file) is spread by a round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
