@@ -97,10 +97,11 @@ class Run:
         """Products that belong to a category, the ones catalogue pages show."""
         return self.products.where(F.col("category").isNotNull())
 
-    def publish_products(self) -> tuple[DataFrame, DataFrame]:
-        """Write the product and reject tables, partitioned by source and category."""
-        products = self.keep(self.products, "products", ("source", "category"))
-        rejects = self.keep(catalog.union_catalogs(self.html_run.rejects, self.json_run.rejects), "rejects", ("source",))
+    def publish_products(self, sources: tuple[str, ...] = catalog.SOURCES) -> tuple[DataFrame, DataFrame]:
+        """Write the product and reject tables of ``sources``, partitioned by source and category."""
+        shops = [self.html_run if s == "html" else self.json_run for s in sources]
+        products = self.keep(catalog.union_catalogs(*[s.products for s in shops]), "products", ("source", "category"))
+        rejects = self.keep(catalog.union_catalogs(*[s.rejects for s in shops]), "rejects", ("source",))
         return products.select(*PRODUCT_COLUMNS), rejects.select(*REJECT_COLUMNS)
 
 
@@ -318,27 +319,23 @@ def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_html_products(spark: SparkSession, root: str) -> DataFrame:
-    run = Run(spark, root, "collect_html")
-    products, _rejects = run.publish_products()
-    return products.where(F.col("source") == "html")
+    products, _rejects = Run(spark, root, "collect_html").publish_products(("html",))
+    return products
 
 
 def collect_html_rejects(spark: SparkSession, root: str) -> DataFrame:
-    run = Run(spark, root, "collect_html")
-    _products, rejects = run.publish_products()
-    return rejects.where(F.col("source") == "html")
+    _products, rejects = Run(spark, root, "collect_html").publish_products(("html",))
+    return rejects
 
 
 def collect_json_products(spark: SparkSession, root: str) -> DataFrame:
-    run = Run(spark, root, "collect_json")
-    products, _rejects = run.publish_products()
-    return products.where(F.col("source") == "json")
+    products, _rejects = Run(spark, root, "collect_json").publish_products(("json",))
+    return products
 
 
 def collect_json_rejects(spark: SparkSession, root: str) -> DataFrame:
-    run = Run(spark, root, "collect_json")
-    _products, rejects = run.publish_products()
-    return rejects.where(F.col("source") == "json")
+    _products, rejects = Run(spark, root, "collect_json").publish_products(("json",))
+    return rejects
 
 
 def collect_all_products(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,12 @@ def write_catalog_csv(lines: DataFrame, root: str) -> DataFrame:
     return write_line_files(named, root, "source", "file_name", "line_no", "line")
 
 
+def _stored_name(file_name):
+    """The file's name on storage, without ``.csv``: Spark reports names as URI text (``%20``, ``%25``)."""
+    uri_text = F.regexp_replace(file_name, "\\.csv$", "")
+    return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+
+
 def _read_source(spark: SparkSession, root: str, source: str) -> DataFrame | None:
     fields = CSV_FIELDS[source]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in fields])
@@ -83,7 +89,7 @@ def _read_source(spark: SparkSession, root: str, source: str) -> DataFrame | Non
         return None
     return raw.select(
         F.lit(source).alias("source"),
-        category_of_stem_col(F.regexp_replace(F.col("_metadata.file_name"), "\\.csv$", "")).alias("category"),
+        category_of_stem_col(_stored_name(F.col("_metadata.file_name"))).alias("category"),
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_row"),
         *fields,
