@@ -1,7 +1,9 @@
 """Arrow-batched Spark functions over page markup.
 
 Only the ``html`` column crosses into Python; every page is parsed once and
-the answers come back as one struct column.
+the answers come back as one struct column. The functions are declared
+nondeterministic so that the optimizer never copies a call into a filter
+below it, which would parse every page twice.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def page_facts_col(html: Column | str, rules: PageRules = PageRules()) -> Column
         rows = [page_facts(page, rules) for page in pages]
         return pd.DataFrame(rows, columns=list(FACT_FIELDS))
 
-    return facts(html)
+    return facts.asNondeterministic()(html)
 
 
 def answer_text_col(html: Column | str, rules: PageRules = PageRules()) -> Column:
@@ -54,4 +56,4 @@ def answer_text_col(html: Column | str, rules: PageRules = PageRules()) -> Colum
     def answers(pages: pd.Series) -> pd.Series:
         return pd.Series([answer_text(page, rules) for page in pages], dtype=object)
 
-    return answers(html)
+    return answers.asNondeterministic()(html)

@@ -55,7 +55,7 @@ def card_open() -> Column:
 
 
 def img_col(uri: Column) -> Column:
-    return F.concat(F.lit('<img src="'), uri, F.lit('" alt="">'))
+    return F.concat(F.lit('<img src="'), escape_col(uri), F.lit('" alt="">'))
 
 
 def card_text_col(labels: Labels = Labels()) -> Column:

@@ -62,7 +62,9 @@ def build_catalog(
     photo_parts = refs.join(image_uris(image_captures), "photo_url", "left").select(
         *page_keys,
         F.struct(
-            F.col("pos"), F.col("photo_pos").alias("sub"), F.coalesce(img_col(F.col("uri")), F.lit("")).alias("frag")
+            F.col("pos"),
+            F.col("photo_pos").alias("sub"),
+            F.when(F.col("uri").isNotNull(), img_col(F.col("uri"))).otherwise(F.lit("")).alias("frag"),
         ).alias("f"),
         F.when(F.col("uri").isNotNull(), 1).otherwise(0).alias("is_photo"),
         F.when(F.col("uri").isNull(), 1).otherwise(0).alias("is_missing"),
