@@ -65,14 +65,22 @@ def read_latest(spark: SparkSession, table: str, keys: Sequence[str], columns: S
     return latest_by_key(log, list(keys), order=(BATCH,), values=values).select(*columns)
 
 
-def page_capture_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def capture_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files arriving in ``folder``; ``files_per_batch`` caps a micro-batch (all new files by default)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def page_capture_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Page captures arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(PAGE_CAPTURES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return capture_stream(spark, PAGE_CAPTURES, folder, files_per_batch)
 
 
-def translation_capture_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def translation_capture_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Translator captures arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(TRANSLATION_CAPTURES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return capture_stream(spark, TRANSLATION_CAPTURES, folder, files_per_batch)
 
 
 CURRENT_PAGE_COLUMNS = ("url", "capture_id", "fetched_at", "status", "html")
