@@ -32,8 +32,11 @@ class Step:
             return False
         if self.id is not None and element.attrs.get("id") != self.id:
             return False
-        if self.cls is not None and self.cls not in element.classes():
-            return False
+        if self.cls is not None:
+            value = element.attrs.get("class")
+            # substring test first: most elements fail it without splitting their class list
+            if not value or self.cls not in value or self.cls not in value.split():
+                return False
         return True
 
 
