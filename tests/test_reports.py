@@ -86,3 +86,12 @@ def test_refetch_reasons(spark):
     images = spark.createDataFrame([("i1",)], "url string")
     got = sorted(tuple(r) for r in reports.refetch_queue(needed, pages, images).collect())
     assert got == [("i2", "image", "missing", 1), ("p1", "product_page", "error_status", 2), ("p2", "product_page", "missing", 1)]
+
+
+def test_bad_rows_are_flagged(spark):
+    # Made-up seed rows breaking each rule once.
+    rows = [(1, "html", "u1"), (2, "html", None), (3, "xml", "u3"), (4, "json", "u4"), (4, "json", "u5"), (None, "html", "u6"), (5, "json", "u7")]
+    seeds = spark.createDataFrame(rows, "seed_id bigint, source string, url string")
+    flagged = reports.flag_bad_rows(seeds, "seed_id", ("url", "source"), F.col("source").isin("html", "json"))
+    bad = sorted(r.url or "-" for r in flagged.where("_bad").collect())
+    assert bad == ["-", "u3", "u4", "u5", "u6"]

@@ -196,12 +196,15 @@ def quarantine_bad_responses(search_responses: DataFrame, detail_responses: Data
 
 def flag_bad_rows(table: DataFrame, id_col: str, required: tuple[str, ...], extra: Column | None = None) -> DataFrame:
     """``table`` with ``_bad``: NULL or repeated id, a NULL required column, or ``extra`` not true."""
-    repeated = table.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
-        id_col, F.lit(True).alias("_repeated")
-    )
-    flagged = table.join(repeated, table[id_col].eqNullSafe(repeated[id_col]), "left").drop(repeated[id_col])
-    rule = F.col(id_col).isNull() | F.col("_repeated").isNotNull()
+    repeated = (
+        table.groupBy(id_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where((F.col("_n") > 1) & F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("_repeated_id"))
+    )
+    flagged = table.join(repeated, F.col(id_col) == F.col("_repeated_id"), "left")
+    rule = F.col(id_col).isNull() | F.col("_repeated_id").isNotNull()
     rule = reduce(lambda acc, c: acc | F.col(c).isNull(), required, rule)
     if extra is not None:
         rule = rule | ~F.coalesce(extra, F.lit(False))
-    return flagged.withColumn("_bad", rule).drop("_repeated")
+    return flagged.withColumn("_bad", rule).drop("_repeated_id")

@@ -489,20 +489,17 @@ def photo_list_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_capture_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Per captured table: rows and bad rows; bad rows are written to a quarantine table."""
+    """Per captured table: rows and bad rows; bad rows are written to a quarantine table.
+
+    Each table is scanned once to write its bad rows; the row count reads no
+    columns and the bad-row count reads the small quarantine table.
+    """
     folder = run_dir(spark, "validate")
     counts = []
     for name, schema in CAPTURE_TABLES.items():
         table = read_captures(spark, root, name)
         extra = F.col("source").isin("html", "json") if name == "seeds" else None
         flagged = reports.flag_bad_rows(table, schema.fields[0].name, REQUIRED_COLUMNS[name], extra)
-        flagged.where("_bad").drop("_bad").write.mode("overwrite").parquet(os.path.join(folder, "quarantine", name))
-        counts.append(
-            flagged.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("_bad").alias("n_bad")).select(
-                F.lit(name).alias("table_name"), "n_rows", "n_bad"
-            )
-        )
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return materialize(spark, out, os.path.join(folder, "counts"))
+        quarantine = materialize(spark, flagged.where("_bad").drop("_bad"), os.path.join(folder, "quarantine", name))
+        counts.append((name, table.count(), quarantine.count()))
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint, n_bad bigint")
