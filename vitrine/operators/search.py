@@ -64,12 +64,16 @@ def explode_search_hits(search_responses: DataFrame) -> DataFrame:
 
 
 def seed_namespaces(seeds: DataFrame) -> DataFrame:
-    """The union of search namespaces of each JSON category's seeds."""
-    return (
-        seeds.where((F.col("source") == "json") & F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("namespaces", F.array().cast("array<string>"))))).alias("wanted"))
+    """The union of search namespaces of each JSON category's seeds.
+
+    Namespaces are exploded before the grouping, so each map task sends only
+    its distinct (category, namespace) pairs: the set grows with the distinct
+    namespaces, not with the number of seeds.
+    """
+    pairs = seeds.where((F.col("source") == "json") & F.col("category").isNotNull()).select(
+        "category", F.explode_outer("namespaces").alias("ns")
     )
+    return pairs.groupBy("category").agg(F.collect_set("ns").alias("wanted"))
 
 
 def listed_hits(search_responses: DataFrame, seeds: DataFrame, limit: int | None = HITS_PER_PAGE) -> DataFrame:
