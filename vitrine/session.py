@@ -73,13 +73,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder when the context has none."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_dir(spark), "vitrine", "rdd"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a Python-heavy step at least one input partition per core.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.schemas import CAPTURE_TABLES
+from vitrine.session import ship_package
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +30,12 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
 
 
 def read_captures(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """One captured table from ``root`` with its declared schema."""
+    """One captured table from ``root`` with its declared schema.
+
+    Also makes sure the session's Python workers can import this package,
+    since the page jobs run Python functions on them.
+    """
+    ship_package(spark)
     path = table_path(root, name)
     if check:
         check_schema(spark, path, name)
