@@ -95,3 +95,27 @@ def test_bad_rows_are_flagged(spark):
     flagged = reports.flag_bad_rows(seeds, "seed_id", ("url", "source"), F.col("source").isin("html", "json"))
     bad = sorted(r.url or "-" for r in flagged.where("_bad").collect())
     assert bad == ["-", "u3", "u4", "u5", "u6"]
+
+
+def test_shared_photos_counts_products_and_categories(spark):
+    df = products(
+        spark,
+        [("html", "a", 0, "A", ["p", "x"]), ("html", "b", 1, "B", ["p"]), ("html", "a", 2, "C", ["p", "y"]),
+         ("json", "a", 0, "D", ["p"]), ("html", None, 3, "E", ["y"])],
+    )
+    got = sorted(tuple(r) for r in reports.shared_photos(df).collect())
+    assert got == [("html", "p", 3, 2), ("html", "y", 2, 1)]
+
+
+def test_translation_coverage_counts_answered_texts(spark):
+    fields = spark.createDataFrame(
+        [("a", 0, "T1", None, ["d1", "d2"], []), ("a", 1, "T2", "S", None, None), (None, 2, "T1", None, None, None)],
+        "category string, pos int, title string, subtitle string, details array<string>, materials array<string>",
+    )
+    translations = spark.createDataFrame(
+        [("en", "ru", "T1", "т1"), ("en", "de", "T2", "x"), ("en", "ru", "d1,,,d2", "д")],
+        "src_lang string, dst_lang string, text string, translated string",
+    )
+    got = {r.category: (r.n_products, r.n_texts, r.n_translated) for r in reports.translation_coverage(fields, translations).collect()}
+    # category a: T1, d1,,,d2, '' (empty materials) | T2, S  -> 5 texts, 2 answered
+    assert got == {"a": (2, 5, 2), None: (1, 1, 1)}

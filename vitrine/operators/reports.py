@@ -83,6 +83,41 @@ def source_texts(fields: DataFrame) -> DataFrame:
     return fields.select(F.explode(texts).alias("text")).where(F.col("text").isNotNull())
 
 
+def translation_coverage(product_fields: DataFrame, translations: DataFrame, src: str = "en", dst: str = "ru") -> DataFrame:
+    """Per category: products, the source texts they send to translation, and how many have an answer."""
+    known = (
+        translations.where((F.col("src_lang") == src) & (F.col("dst_lang") == dst))
+        .select("text")
+        .withColumn("_known", F.lit(True))
+    )
+    texts = F.array(F.col("title"), F.col("subtitle"), pack_col(F.col("details")), pack_col(F.col("materials")))
+    needed = product_fields.select("category", "pos", F.explode(texts).alias("text")).where(F.col("text").isNotNull())
+    answered = needed.join(known, "text", "left")
+    per_category = answered.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("_known").isNotNull()).alias("n_translated")
+    )
+    products = product_fields.groupBy("category").agg(F.count(F.lit(1)).alias("n_products"))
+    out = products.join(per_category, products["category"].eqNullSafe(per_category["category"]), "left").drop(
+        per_category["category"]
+    )
+    return out.select(
+        "category",
+        "n_products",
+        F.coalesce("n_texts", F.lit(0)).alias("n_texts"),
+        F.coalesce("n_translated", F.lit(0)).alias("n_translated"),
+    )
+
+
+def shared_photos(products: DataFrame) -> DataFrame:
+    """Photo URLs shown by two or more products of a shop (placeholders, reused shots)."""
+    refs = products.select("source", "category", "pos", F.explode("photos").alias("url"))
+    return (
+        refs.groupBy("source", "url")
+        .agg(F.count(F.lit(1)).alias("n_refs"), F.count_distinct("category").alias("n_categories"))
+        .where(F.col("n_refs") >= 2)
+    )
+
+
 def untranslated_texts(product_fields: DataFrame, translations: DataFrame, src: str = "en", dst: str = "ru") -> DataFrame:
     """Texts products needed that no translation answers, with how many product fields use each."""
     known = translations.where((F.col("src_lang") == src) & (F.col("dst_lang") == dst)).select("text")

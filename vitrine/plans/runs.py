@@ -370,10 +370,27 @@ def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def untranslated_texts(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, root, "untranslated_texts")
-    products = run.html_run.outcomes.where(F.col("reason").isNull()).select("href")
+    return reports.untranslated_texts(_html_product_fields(run), run.translations)
+
+
+def _html_product_fields(run: Run) -> DataFrame:
+    """Source (untranslated) page fields of every HTML-shop product, with its category and pos."""
+    products = run.html_run.outcomes.where(F.col("reason").isNull()).select("category", "pos", "href")
     fields = extract.page_fields(run.current_pages)
-    used = products.join(fields, products["href"] == fields["url"])
-    return reports.untranslated_texts(used, run.translations)
+    return products.join(fields, products["href"] == fields["url"]).select(
+        "category", "pos", "title", "subtitle", "details", "materials"
+    )
+
+
+def translation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per HTML category: products, texts sent to translation and texts the lookup answers."""
+    run = Run(spark, root, "translation_coverage")
+    return reports.translation_coverage(_html_product_fields(run), run.translations)
+
+
+def shared_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Photo URLs shown by two or more products of a shop."""
+    return reports.shared_photos(Run(spark, root, "shared_photos").products)
 
 
 def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
