@@ -24,10 +24,13 @@ from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys as _article_k
 from vitrine.schemas import CAPTURE_TABLES, PRODUCT_COLUMNS, REJECT_COLUMNS, REQUIRED_COLUMNS
 from vitrine.session import run_dir, ship_package
 from vitrine.sources.captures import read_captures
+from vitrine.sources.product_tables import cluster_for_partitioned_write
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet to ``folder`` and return it read back."""
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

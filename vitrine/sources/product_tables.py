@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 from vitrine.schemas import PRODUCT_COLUMNS, PRODUCTS
 
 PARTITIONS = ("source", "category")
+# Rows of one category written by one task into one file, at most.
+ROWS_PER_FILE = 1 << 17
+
+
+def cluster_for_partitioned_write(df: DataFrame, keys=PARTITIONS, order: str = "pos", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Group rows so each task writes whole runs of ``rows_per_file`` positions of one partition.
+
+    Without it every task writes a small file into every partition it holds;
+    hashing on the partition keys alone would put a huge category into one
+    task. Hashing on the keys plus ``order`` cut into runs bounds both the
+    file count and the rows per task.
+    """
+    run = F.floor(F.col(order) / rows_per_file) if order in df.columns else F.lit(0)
+    return df.repartition(*[F.col(k) for k in keys], run)
 
 
 def read_product_table(spark: SparkSession, table: str) -> DataFrame:
@@ -34,7 +48,8 @@ def write_products(products: DataFrame, table: str, collected: DataFrame | None
         markers = empty.select(*[F.col(c) if c in PARTITIONS else F.lit(None).cast(PRODUCTS[c].dataType).alias(c) for c in PRODUCT_COLUMNS])
         rows = rows.unionByName(markers)
     (
-        rows.write.mode("overwrite")
+        cluster_for_partitioned_write(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)

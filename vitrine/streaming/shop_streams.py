@@ -36,6 +36,7 @@ from vitrine.operators.translate import pack_col
 from vitrine.plans.html_shop import collect_html_source, concatenate_listings
 from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys, collect_json_source
 from vitrine.schemas import DETAIL_RESPONSES, PAGE_CAPTURES, PRODUCT_COLUMNS, REJECT_COLUMNS, SEARCH_RESPONSES, TRANSLATION_CAPTURES
+from vitrine.sources.product_tables import cluster_for_partitioned_write
 from vitrine.streaming.latest_tables import BATCH, capture_stream
 
 _S = T.StringType()
@@ -113,7 +114,7 @@ def _write_outcomes(outcomes: DataFrame, affected: DataFrame, table: str) -> Non
     nulls = {c: F.lit(None).cast(rows.schema[c].dataType) for c in rows.columns if c not in ("source", "category")}
     markers = gone.select("source", "category", *[v.alias(k) for k, v in nulls.items()]).select(*rows.columns)
     (
-        rows.unionByName(markers)
+        cluster_for_partitioned_write(rows.unionByName(markers))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "category")
