@@ -26,7 +26,8 @@ WRITTEN = T.StructType(
 )
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
+    """Arrow file system and base path for a local path or a URI with a scheme."""
     from pyarrow import fs
 
     if "://" in root:
@@ -64,7 +65,7 @@ def write_documents(df: DataFrame, root: str, folder: str, name: str, content: s
     """
 
     def write(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_for(root)
         for pdf in batches:
             rows = []
             for sub, file_name, text in zip(pdf["folder"], pdf["name"], pdf["content"]):
@@ -87,7 +88,7 @@ def write_line_files(df: DataFrame, root: str, folder: str, name: str, order: st
     """
 
     def write(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_for(root)
         current = None
         key = None
         for pdf in batches:

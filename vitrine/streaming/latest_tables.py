@@ -4,10 +4,11 @@ A streaming aggregation keeps, per key, the values of the newest capture
 seen so far (``max_by`` over the capture order) in Spark's checkpointed state
 store, so late rows, older than rows already seen, never replace a newer
 answer and are never lost when they are the newest. Each micro-batch emits
-the keys it touched (update mode); ``foreachBatch`` writes them to the
-table's log under ``batch=<id>``, overwriting that folder, so a batch replayed
-after a restart writes the same rows again instead of adding duplicates.
-The current table is the log's newest row per key (``read_latest``).
+the keys it touched (update mode); ``foreachBatch`` appends them to the
+table's state log (``state_log``), replacing that batch's folder, so a batch
+replayed after a restart writes the same rows again instead of adding
+duplicates. The current table is the log's newest row per key
+(``read_latest``), read from the latest snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -20,15 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.page_rules import PageRules
 from vitrine.functions.page_udfs import answer_text_col
-from vitrine.operators.latest import latest_by_key
 from vitrine.schemas import PAGE_CAPTURES, TRANSLATION_CAPTURES
+from vitrine.streaming.state_log import COMPACT_EVERY, append_batch, read_log
 
-BATCH = "batch"
 
-
-def _log_writer(table: str):
+def _log_writer(table: str, keys: Sequence[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+        append_batch(batch, batch_id, table, keys, compact_every)
 
     return write
 
@@ -40,6 +39,7 @@ def maintain_latest(
     values: Sequence[str],
     table: str,
     checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start a query that keeps the newest ``values`` per ``keys`` of ``stream`` in ``table``.
 
@@ -52,7 +52,7 @@ def maintain_latest(
     return (
         flat.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_writer(table))
+        .foreachBatch(_log_writer(table, keys, compact_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -60,9 +60,7 @@ def maintain_latest(
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table: per key, the row of the newest batch in the log."""
-    log = spark.read.parquet(table)
-    values = [c for c in columns if c not in keys]
-    return latest_by_key(log, list(keys), order=(BATCH,), values=values).select(*columns)
+    return read_log(spark, table, keys).select(*columns)
 
 
 def capture_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -87,7 +85,9 @@ CURRENT_PAGE_COLUMNS = ("url", "capture_id", "fetched_at", "status", "html")
 TRANSLATION_COLUMNS = ("src_lang", "dst_lang", "text", "translated")
 
 
-def maintain_current_pages(spark: SparkSession, incoming: str, table: str, checkpoint: str) -> StreamingQuery:
+def maintain_current_pages(
+    spark: SparkSession, incoming: str, table: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep the current-page table (newest capture per URL, any status) up to date."""
     return maintain_latest(
         page_capture_stream(spark, incoming),
@@ -96,6 +96,7 @@ def maintain_current_pages(spark: SparkSession, incoming: str, table: str, check
         ("capture_id", "fetched_at", "status", "html"),
         table,
         checkpoint,
+        compact_every,
     )
 
 
@@ -104,7 +105,12 @@ def read_current_pages(spark: SparkSession, table: str) -> DataFrame:
 
 
 def maintain_translations(
-    spark: SparkSession, incoming: str, table: str, checkpoint: str, rules: PageRules = PageRules()
+    spark: SparkSession,
+    incoming: str,
+    table: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
+    rules: PageRules = PageRules(),
 ) -> StreamingQuery:
     """Keep the translation lookup up to date; captures without an answer never remove one."""
     captures = translation_capture_stream(spark, incoming)
@@ -112,7 +118,7 @@ def maintain_translations(
         "src_lang", "dst_lang", "text", "fetched_at", "capture_id", answer_text_col("html", rules).alias("translated")
     ).where(F.col("translated").isNotNull())
     return maintain_latest(
-        answered, ["src_lang", "dst_lang", "text"], ("fetched_at", "capture_id"), ("translated",), table, checkpoint
+        answered, ["src_lang", "dst_lang", "text"], ("fetched_at", "capture_id"), ("translated",), table, checkpoint, compact_every
     )
 
 

@@ -6,8 +6,8 @@ unioned, so one query with one checkpoint owns the job's state. Per key the
 state store keeps the newest capture (pages keep their parsed facts, not
 their markup). Each micro-batch
 
-1. writes the keys it touched to the state log (``batch=<id>``, replaced on
-   replay),
+1. appends the keys it touched to the state log (``state_log``; a replayed
+   batch replaces its own folder; snapshots keep reads short),
 2. finds the categories those keys feed (a listing page, a product page, a
    text, a search response, a detail, a gallery page), and
 3. recomputes just those categories with the batch job over the current
@@ -31,13 +31,13 @@ from vitrine.functions.page_udfs import FACTS_TYPE, answer_text_col, page_facts_
 from vitrine.operators.chunks import seed_categories
 from vitrine.operators.details import join_details, parse_detail_responses
 from vitrine.operators.extract import category_from_url_col, listing_links, page_fields
-from vitrine.operators.latest import latest_by_key
 from vitrine.operators.translate import pack_col
 from vitrine.plans.html_shop import collect_html_source, concatenate_listings
 from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys, collect_json_source
 from vitrine.schemas import DETAIL_RESPONSES, PAGE_CAPTURES, PRODUCT_COLUMNS, REJECT_COLUMNS, SEARCH_RESPONSES, TRANSLATION_CAPTURES
 from vitrine.sources.product_tables import cluster_for_partitioned_write
-from vitrine.streaming.latest_tables import BATCH, capture_stream
+from vitrine.streaming.latest_tables import capture_stream
+from vitrine.streaming.state_log import COMPACT_EVERY, append_batch, batch_rows, read_log
 
 _S = T.StringType()
 EVENT_KEYS = ("kind", "key", "src_lang", "dst_lang")
@@ -88,8 +88,8 @@ def _newest_per_key(events: DataFrame) -> DataFrame:
 
 
 def read_state(spark: SparkSession, log: str) -> DataFrame:
-    """Newest event per key over the whole state log."""
-    return latest_by_key(spark.read.parquet(log), list(EVENT_KEYS), order=(BATCH,), values=list(EVENT_VALUES))
+    """Newest event per key of the state log."""
+    return read_log(spark, log, EVENT_KEYS).select(*EVENT_KEYS, *EVENT_VALUES)
 
 
 def current_pages_of(state: DataFrame) -> DataFrame:
@@ -130,15 +130,14 @@ def read_outcomes(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame
     return products, rejects
 
 
-def _run(events: DataFrame, log: str, checkpoint: str, on_batch) -> StreamingQuery:
+def _run(events: DataFrame, log: str, checkpoint: str, on_batch, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = f"{log}/{BATCH}={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
-        # the written keys, read back: the micro-batch (and its page parse) runs once
+        append_batch(batch, batch_id, log, EVENT_KEYS, compact_every)
+        # the logged keys, read back: the micro-batch (and its page parse) runs once
         state = read_state(spark, log).persist()
         try:
-            on_batch(spark.read.parquet(folder), state)
+            on_batch(batch_rows(spark, log, batch_id), state)
         finally:
             state.unpersist()
 
@@ -161,7 +160,14 @@ def _keys(batch: DataFrame, kind: str, name: str) -> DataFrame:
 
 
 def maintain_html_shop(
-    spark: SparkSession, seeds: DataFrame, pages_in: str, texts_in: str, log: str, table: str, checkpoint: str
+    spark: SparkSession,
+    seeds: DataFrame,
+    pages_in: str,
+    texts_in: str,
+    log: str,
+    table: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the HTML shop's outcomes (products and rejects) current while captures arrive."""
     html_seeds = seeds.where(F.col("source") == "html").withColumn("_category", category_from_url_col(F.col("url")))
@@ -188,7 +194,7 @@ def maintain_html_shop(
         _write_outcomes(outcomes, affected.select("source", "category"), table)
 
     events = _union(page_events(spark, pages_in), text_events(spark, texts_in))
-    return _run(events, log, checkpoint, on_batch)
+    return _run(events, log, checkpoint, on_batch, compact_every)
 
 
 def maintain_json_shop(
@@ -201,6 +207,7 @@ def maintain_json_shop(
     table: str,
     checkpoint: str,
     base_url: str = GALLERY_BASE_URL,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the JSON shop's outcomes current; a new search response replaces its whole category."""
 
@@ -224,4 +231,4 @@ def maintain_json_shop(
         _write_outcomes(outcomes, collected.select("source", "category"), table)
 
     events = _union(search_events(spark, search_in), detail_events(spark, details_in), page_events(spark, pages_in))
-    return _run(events, log, checkpoint, on_batch)
+    return _run(events, log, checkpoint, on_batch, compact_every)
