@@ -54,3 +54,20 @@ def test_bucketed_rank_equals_a_window_rank(spark, sizes, bucket):
     got = {(r.g, r.pos): r.rank for r in rank_within(df, ["g"], "pos", bucket=bucket).collect()}
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("pos")) - 1)
     assert got == {(r.g, r.pos): r.rank for r in expected.collect()}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5)), min_size=1, max_size=40), st.integers(1, 6))
+def test_running_offsets_equal_a_window_sum(spark, rows, slices):
+    from vitrine.operators.ranking import running_offsets
+
+    data = [(g, f"u{i:03d}", n) for i, (g, n) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, k string, n int")
+    got = {r.k: r.offset for r in running_offsets(df, ["g"], "k", "n", slices=slices).collect()}
+    expected = {}
+    for g in {r[0] for r in data}:
+        total = 0
+        for _, k, n in sorted((r for r in data if r[0] == g), key=lambda r: r[1]):
+            expected[k] = total
+            total += n
+    assert got == expected

@@ -53,3 +53,33 @@ def rank_within(
     if size_as:
         out = out.withColumn(size_as, F.col("_size").cast("int"))
     return out.drop("_bucket", "_local", "_offset", "_size", "_o_bucket", *["_o_" + c for c in groups])
+
+
+def running_offsets(
+    df: DataFrame, groups: Sequence[str], order: str, amount: str, offset_as: str = "offset", slices: int | None = None
+) -> DataFrame:
+    """Add, per row, the sum of ``amount`` over the rows before it in its group by ``order``.
+
+    ``order`` may be any sortable column, unique within a group. The rows are
+    range-partitioned on (groups, order), so each slice holds a contiguous run
+    of the sort order and sums its own rows locally; slice totals per group
+    form a small table whose running sum shifts every slice. No task holds
+    more than one slice, however large a group is. NULL group values form
+    their own group.
+    """
+    groups = list(groups)
+    slices = slices or df.sparkSession.sparkContext.defaultParallelism
+    sliced = df.repartitionByRange(slices, *groups, order).withColumn("_slice", F.spark_partition_id())
+    before_in_slice = Window.partitionBy("_slice", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum(amount).over(before_in_slice), F.lit(0)))
+    totals = sliced.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = totals.select(
+        *[F.col(c).alias("_s_" + c) for c in groups],
+        F.col("_slice").alias("_s_slice"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_shift"),
+    )
+    cond = _same(local, shifts, groups, "_s_") if groups else F.lit(True)
+    cond = cond & (local["_slice"] == shifts["_s_slice"])
+    out = local.join(shifts, cond).withColumn(offset_as, F.col("_shift") + F.col("_local"))
+    return out.drop("_slice", "_local", "_shift", "_s_slice", *["_s_" + c for c in groups])

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.extract import listing_links, page_fields
+from vitrine.operators.ranking import running_offsets
 from vitrine.operators.search import MISSING
 from vitrine.operators.translate import pack_col, translate_texts, unpack_col
 from vitrine.schemas import PRODUCT_COLUMNS, REJECT_COLUMNS
@@ -34,12 +35,11 @@ class ShopRun:
 def concatenate_listings(links: DataFrame) -> DataFrame:
     """Listings of one category in ascending seed-URL order, ``pos`` running on across them.
 
-    Only per-seed counts pass through the window; the links keep their
-    partitioning and get their offset by a join.
+    Only per-seed counts are ranked (``running_offsets``, bounded per task even
+    for a category with very many seeds); the links get their offset by a join.
     """
     counts = links.groupBy("seed_url", "category").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("category").orderBy("seed_url").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("seed_url", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = running_offsets(counts, ["category"], "seed_url", "n").select("seed_url", "offset")
     return links.join(offsets, "seed_url").select(
         "seed_url", "category", (F.col("pos") + F.col("offset")).cast("int").alias("pos"), "href"
     )
