@@ -125,26 +125,32 @@ def latest_page_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Title of each URL's current page."""
     return _fields(spark, root).select("url", "title")
 
 
 def extract_subtitles(spark: SparkSession, root: str) -> DataFrame:
+    """Subtitle (first element child of the short description) of each URL's current page."""
     return _fields(spark, root).select("url", "subtitle")
 
 
 def extract_details(spark: SparkSession, root: str) -> DataFrame:
+    """Details list of each URL's current page, its last two layout nodes dropped."""
     return _fields(spark, root).select("url", "details")
 
 
 def extract_materials(spark: SparkSession, root: str) -> DataFrame:
+    """Materials of each URL's current page, from the list or else the paragraph."""
     return _fields(spark, root).select("url", "materials")
 
 
 def extract_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Article line of each URL's current page, by the shop's reference patterns."""
     return _fields(spark, root).select("url", "article")
 
 
 def recover_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Article of each current page, falling back to the details list's layout when the patterns find none."""
     current = extract.current_page_facts(read_captures(spark, root, "page_captures"))
     f = F.col("facts")
     found, recovered = extract.article_col(f), extract.recovered_article_col(f)
@@ -156,10 +162,12 @@ def recover_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_product_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered product photo URLs of each current page and whether an image lacks a source."""
     return _fields(spark, root).select("url", "photos", "missing_src")
 
 
 def extract_gallery_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered gallery image URLs of each current page, whether one lacks a source, and the match count."""
     current = extract.current_page_facts(read_captures(spark, root, "page_captures"))
     f = F.col("facts")
     return current.select(
@@ -171,6 +179,7 @@ def extract_gallery_photos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_html_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """HTML-shop fields of each current page with the shop's defaults for missing ones."""
     fields = _fields(spark, root)
     miss = F.lit(search.MISSING)
     return fields.select(
@@ -190,6 +199,7 @@ def build_translations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def translate_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Title, subtitle, details and materials of each current page translated by lookup."""
     from vitrine.plans.html_shop import translated_page_fields
 
     run = Run(spark, root, "translate_columns")
@@ -199,17 +209,20 @@ def translate_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_from_url(spark: SparkSession, root: str) -> DataFrame:
+    """Category of every seed: from the listing URL (HTML shop) or as stored (JSON shop)."""
     seeds = read_captures(spark, root, "seeds")
     category = F.when(F.col("source") == "html", extract.category_from_url_col(F.col("url"))).otherwise(F.col("category"))
     return seeds.select("seed_id", "source", "url", category.alias("category"))
 
 
 def extract_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Product anchors of every HTML seed's current listing page, in page order."""
     current = extract.current_page_facts(read_captures(spark, root, "page_captures"))
     return extract.listing_links(read_captures(spark, root, "seeds"), current)
 
 
 def join_product_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed link with its current product page's capture id, status and time."""
     run = Run(spark, root, "join_product_pages")
     pages = run.current_pages.select(F.col("url").alias("href"), "capture_id", "status", "fetched_at")
     return run.links.join(pages, "href", "left").select(
@@ -218,10 +231,12 @@ def join_product_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Links a listing page shows more than once."""
     return reports.duplicate_listings(extract_listing_links(spark, root))
 
 
 def product_page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that changed between the two newest captures of each URL."""
     facts = extract.capture_facts(read_captures(spark, root, "page_captures"))
     f = F.col("facts")
     per_capture = facts.select(
@@ -242,6 +257,7 @@ def product_page_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """One row per hit of each category's current search response."""
     return search.explode_search_hits(read_captures(spark, root, "search_responses"))
 
 
@@ -250,34 +266,41 @@ def _listed(spark: SparkSession, root: str, limit):
 
 
 def filter_search_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of type PRODUCT within their category's seed namespaces, ranked."""
     hits = _listed(spark, root, None)
     return hits.select("category", "orig_pos", "pos", F.try_variant_get("hit", "$.style_ref", "string").alias("style_ref"), F.try_variant_get("hit", "$.type", "string").alias("type"))
 
 
 def cap_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The first 1,000 kept hits of each category."""
     hits = _listed(spark, root, search.HITS_PER_PAGE)
     return hits.select("category", "pos", "orig_pos", F.try_variant_get("hit", "$.style_ref", "string").alias("style_ref"))
 
 
 def facet_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept hits per colour group and category."""
     return search.facet_counts(read_captures(spark, root, "search_responses"), read_captures(spark, root, "seeds"))
 
 
 def article_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Article key of each listed hit."""
     keyed = _article_keys(read_captures(spark, root, "search_responses"), read_captures(spark, root, "seeds"))
     return keyed.select("category", "pos", "style_ref", "color_code", "article")
 
 
 def fill_json_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Title, subtitle and colours of each listed hit with the JSON shop's defaults."""
     keyed = _article_keys(read_captures(spark, root, "search_responses"), read_captures(spark, root, "seeds"))
     return keyed.select("category", "pos", "title", "subtitle", "colours")
 
 
 def parse_detail_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Current detail answer per article."""
     return details.parse_detail_responses(read_captures(spark, root, "detail_responses"))
 
 
 def clean_size_and_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Size text of each current detail, cleaned for print."""
     parsed = details.parse_detail_responses(read_captures(spark, root, "detail_responses"))
     return parsed.select("article", details.clean_size_col(F.col("size_and_fit")).alias("size_clean"))
 
@@ -288,6 +311,7 @@ def _with_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed hit with its current detail."""
     return _with_details(spark, root).select(
         "category", "pos", "article", "has_detail", "code", "url", "size_and_fit", "size_absent"
     )
@@ -300,10 +324,12 @@ def _resolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_gallery(spark: SparkSession, root: str) -> DataFrame:
+    """Gallery photos of each hit with a detail, from the primary or the fallback page."""
     return _resolved(spark, root).select("category", "pos", "article", "outcome", "photos", "missing_src")
 
 
 def require_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each resolved JSON product keeps its place (it has photos)."""
     resolved = _resolved(spark, root).where((F.col("outcome") != "no_page") & ~F.col("missing_src"))
     return resolved.select(
         "category", "pos", "article", F.size("photos").cast("int").alias("n_photos"), (F.size("photos") > 0).alias("keep")
@@ -322,56 +348,67 @@ def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_html_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products of the HTML shop; products and rejects are written as tables."""
     products, _rejects = Run(spark, root, "collect_html").publish_products(("html",))
     return products
 
 
 def collect_html_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Listed HTML-shop links that give no product, with the first reason."""
     _products, rejects = Run(spark, root, "collect_html").publish_products(("html",))
     return rejects
 
 
 def collect_json_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products of the JSON shop; products and rejects are written as tables."""
     products, _rejects = Run(spark, root, "collect_json").publish_products(("json",))
     return products
 
 
 def collect_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Listed JSON-shop hits that give no product, with the first reason."""
     _products, rejects = Run(spark, root, "collect_json").publish_products(("json",))
     return rejects
 
 
 def collect_all_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products of both shops in one table (written partitioned by source and category)."""
     products, _rejects = Run(spark, root, "collect_all").publish_products()
     return products
 
 
 def select_sources(spark: SparkSession, root: str, site: str = "html") -> DataFrame:
+    """Products of one shop (``site``), or of both for 'all'; other names fail."""
     return catalog.select_sources(Run(spark, root, "select_sources").products, site)
 
 
 def count_listed(spark: SparkSession, root: str) -> DataFrame:
+    """Listed rows per category, per shop and overall."""
     run = Run(spark, root, "count_listed")
     hits = search.listed_hits(run.table("search_responses"), run.table("seeds"))
     return reports.count_listed(run.links, hits)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Listed, written and skipped rows and seed categories per shop."""
     run = Run(spark, root, "run_summary")
     seeds = run.table("seeds")
     return reports.run_summary(run.outcomes, chunks.seed_categories(seeds), seeds)
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejects per shop, category and reason."""
     run = Run(spark, root, "reject_reason_counts")
     return reports.reject_reason_counts(catalog.union_catalogs(run.html_run.rejects, run.json_run.rejects))
 
 
 def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles carried by two or more products of one shop."""
     return reports.duplicate_articles(Run(spark, root, "duplicate_articles").products)
 
 
 def untranslated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Source texts of HTML-shop products that no translation answers."""
     run = Run(spark, root, "untranslated_texts")
     return reports.untranslated_texts(_html_product_fields(run), run.translations)
 
@@ -397,6 +434,7 @@ def shared_photos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Needed listing, product, gallery and image URLs whose capture is missing or an error page."""
     run = Run(spark, root, "refetch_queue")
     seeds = run.table("seeds")
     listing = seeds.where(F.col("source") == "html").select("url", F.lit("listing").alias("kind"))
@@ -412,14 +450,17 @@ def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Photo references and an estimate of distinct photo URLs per shop and category."""
     return reports.approx_distinct_photos(Run(spark, root, "approx_distinct_photos").products)
 
 
 def capture_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age span of the pages behind each category's products."""
     return reports.capture_freshness(Run(spark, root, "capture_freshness").outcomes)
 
 
 def top_requested_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most requested translation texts."""
     answered = translate.answered_captures(read_captures(spark, root, "translation_captures"))
     return reports.top_requested_texts(answered)
 
@@ -428,31 +469,37 @@ def top_requested_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Chunk (catalogue page) of every catalogued product."""
     return chunks.assign_chunks(Run(spark, root, "assign_chunks").catalogued)
 
 
 def catalog_page_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogue page of the run with its name, heading and product count."""
     run = Run(spark, root, "catalog_page_index")
     return chunks.catalog_page_index(run.catalogued, run.table("seeds"))
 
 
 def embed_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Inline data URIs of each catalogued product's captured photos, in order."""
     run = Run(spark, root, "embed_photos")
     return embed.embed_photos(run.catalogued, run.table("image_captures"))
 
 
 def missing_images_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every product photo without any image capture."""
     run = Run(spark, root, "missing_images_report")
     return embed.missing_images(run.products, run.table("image_captures"))
 
 
 def render_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One escaped HTML card per catalogued product."""
     run = Run(spark, root, "render_cards")
     embedded = embed.embed_photos(run.catalogued, run.table("image_captures"))
     return render.render_cards(run.catalogued, embedded)
 
 
 def latest_images(spark: SparkSession, root: str) -> DataFrame:
+    """Current image per URL with its size and fetch count."""
     return embed.latest_images(read_captures(spark, root, "image_captures"))
 
 
@@ -472,6 +519,7 @@ def build_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_catalog_html(spark: SparkSession, root: str) -> DataFrame:
+    """Write every catalogue page as its own HTML file; one row per file written."""
     from vitrine.sources.html_files import write_catalog_html as write_pages
 
     run = Run(spark, root, "write_catalog_html")
@@ -489,6 +537,7 @@ def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_list_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Packed and display forms of each HTML-shop product's list fields."""
     products = Run(spark, root, "pack_list_columns").html_run.products
     return products.select(
         "category",
@@ -501,6 +550,7 @@ def pack_list_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def photo_list_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's photo list as exchange text and decoded back."""
     from vitrine.functions.exchange import decode_photo_list_col, encode_photo_list_col
 
     products = Run(spark, root, "photo_list_round_trip").products
