@@ -53,3 +53,20 @@ def test_csv_files_round_trip(spark):
     assert [r.pos for r in back] == [0, 1, 0]
     strip = lambda r: tuple(v for k, v in r.asDict().items() if k != "pos")
     assert [strip(r) for r in back] == [strip(r) for r in original]
+
+
+def test_html_pages_are_written_as_exact_files(spark):
+    from vitrine.sources.html_files import write_catalog_html
+
+    root = os.path.join(tempfile.mkdtemp(prefix="vitrine-html-"), "pages")
+    schema = "source string, page_name string, html string"
+    first = spark.createDataFrame([("html", "HTML-a/b--0.html", "<p>é</p>"), ("json", "JSON-c--0.html", "x")], schema)
+    got = sorted(tuple(r) for r in write_catalog_html(first, root).collect())
+    assert got == [("html", "HTML-a%2Fb--0.html", len("<p>é</p>".encode())), ("json", "JSON-c--0.html", 1)]
+    again = spark.createDataFrame([("json", "JSON-c--0.html", "yy")], schema)
+    write_catalog_html(again, root).collect()
+    with open(os.path.join(root, "JSON", "JSON-c--0.html"), "rb") as f:
+        assert f.read() == b"yy"
+    with open(os.path.join(root, "HTML", "HTML-a%2Fb--0.html"), "rb") as f:
+        assert f.read() == "<p>é</p>".encode()
+    assert sorted(os.listdir(os.path.join(root, "JSON"))) == ["JSON-c--0.html"]
