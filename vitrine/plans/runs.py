@@ -80,10 +80,23 @@ class Run:
         run = collect_html_source(self.table("seeds"), self.current_pages, self.translations)
         return ShopRun(self.keep(run.outcomes, "html_outcomes"))
 
+    @cached_property
+    def gallery_pages(self) -> DataFrame:
+        """Current pages below the JSON shop's origin, the only ones its gallery lookups can hit.
+
+        Reuses the whole current-page table when this run already wrote it;
+        otherwise parses only those captures (the prefix filter reaches the scan).
+        """
+        below = F.col("url").startswith(GALLERY_BASE_URL)
+        if "current_pages" in self.__dict__:
+            return self.current_pages.where(below)
+        pages = self.table("page_captures").where(below)
+        return self.keep(extract.current_page_facts(pages), "gallery_pages")
+
     @cached_property
     def json_run(self) -> ShopRun:
         run = collect_json_source(
-            self.table("seeds"), self.table("search_responses"), self.table("detail_responses"), self.current_pages
+            self.table("seeds"), self.table("search_responses"), self.table("detail_responses"), self.gallery_pages
         )
         return ShopRun(self.keep(run.outcomes, "json_outcomes"))
 
@@ -318,7 +331,8 @@ def join_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    current = extract.current_page_facts(read_captures(spark, root, "page_captures"))
+    galleries = read_captures(spark, root, "page_captures").where(F.col("url").startswith(GALLERY_BASE_URL))
+    current = extract.current_page_facts(galleries)
     with_details = _with_details(spark, root).where(F.col("has_detail"))
     return details.resolve_gallery(with_details, current, GALLERY_BASE_URL)
 
