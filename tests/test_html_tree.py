@@ -63,3 +63,21 @@ def test_sole_string_follows_single_children():
     root = parse_html("<li><b>Ref. 1</b></li><li><b>Ref.</b> 12</li><li>  x </li>")
     assert [li.sole_string() for li in find(root, "li")] == ["Ref. 1", None, "  x "]
     assert isinstance(find(root, "li")[0], Element)
+
+
+def test_nested_lists_keep_their_own_items():
+    root = parse_html("<ul><li>a<ul><li>a1<li>a2</ul><li>b</ul>")
+    outer = find(root, "ul")[0]
+    assert [c.tag for c in outer.children] == ["li", "li"]
+    assert [li.text() for li in outer.children] == ["aa1a2", "b"]
+
+
+def test_headings_close_each_other_and_anchors_do_not_nest():
+    root = parse_html('<h1>x<h2>y</h2><a href="1">p<a href="2">q</a>')
+    assert [e.tag for e in root.children] == ["h1", "h2", "a", "a"]
+    assert [a.attrs["href"] for a in find(root, "a")] == ["1", "2"]
+
+
+def test_first_of_repeated_attributes_wins_and_bare_attributes_are_empty():
+    img = find(parse_html('<img src="a" src="b" itemprop>'), "img")[0]
+    assert img.attrs == {"src": "a", "itemprop": ""}
