@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Hadoop's names of stores that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 WRITTEN = T.StructType(
     [
         T.StructField("folder", T.StringType()),
@@ -30,9 +33,10 @@ def filesystem_for(root: str):
     """Arrow file system and base path for a local path or a URI with a scheme."""
     from pyarrow import fs
 
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), os.path.abspath(root)
+    scheme, _, rest = root.partition(":")
+    if not rest or "/" in scheme or scheme == "file":
+        return fs.LocalFileSystem(), os.path.abspath("/" + rest.lstrip("/") if rest else root)
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
 class _Output:
