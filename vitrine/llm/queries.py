@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import piece_codec, sentence_pieces, token_counts, token_files
+from vitrine.llm import line_dedup, piece_codec, sentence_pieces, token_counts, token_files
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -39,3 +39,12 @@ def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_codec.encode_documents(read_documents(spark, tables_dir), sentence_pieces.default_model())
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove lines that three or more documents share, except from the last of them, with a digest of what is left."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    index = line_dedup.LineIndex(spark, run_dir(spark, "line_index"))
+    index.insert(docs)
+    kept = line_dedup.drop_repeated_lines(docs, index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

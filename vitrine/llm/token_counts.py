@@ -13,6 +13,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vitrine.llm.sentence_pieces import SPACE, PieceVocabulary, model_bytes
@@ -109,8 +110,8 @@ def count_tokens(docs: DataFrame, model: str, limit: int, doc_id: str = "doc_id"
                 tokens.append(sum(map(counts.__getitem__, counts.vocabulary.words(value.as_py() or ""))))
                 counts.forget()
             n_tokens = pa.array(tokens, pa.int64())
-            n_bytes = pa.compute.binary_length(texts).fill_null(0).cast(pa.int64())
-            over = pa.compute.greater(n_tokens, limit)
+            n_bytes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
+            over = pc.greater(n_tokens, limit)
             yield pa.RecordBatch.from_arrays([batch.column(0), n_bytes, n_tokens, over], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     columns = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
