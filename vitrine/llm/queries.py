@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import line_dedup, piece_codec, sentence_pieces, token_counts, token_files
+from vitrine.llm import line_dedup, piece_codec, sentence_pieces, source_mix, token_counts, token_files
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -48,3 +48,9 @@ def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     index.insert(docs)
     kept = line_dedup.drop_repeated_lines(docs, index)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weights 5, 2, 1 takes."""
+    mixed = source_mix.mix_sources(read_documents(spark, tables_dir), run_dir(spark, "source_mix"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
