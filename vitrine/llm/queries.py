@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import line_dedup, piece_codec, sentence_pieces, source_mix, token_counts, token_files
+from vitrine.llm import fingerprints, line_dedup, piece_codec, quality, sentence_pieces, source_mix, token_counts, token_files
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -54,3 +54,17 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 5, 2, 1 takes."""
     mixed = source_mix.mix_sources(read_documents(spark, tables_dir), run_dir(spark, "source_mix"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document's text and say which documents the quality rules keep."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    judged = quality.judge_documents(read_documents(spark, tables_dir), labels, run_dir(spark, "quality"))
+    return judged.drop("stratum", "n_lines", "n_capitals")
+
+
+def fingerprint_document_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of half-replaced versions, to see how well likeness tells edits apart."""
+    signed = fingerprints.fingerprint_edits(read_documents(spark, tables_dir))
+    edited = F.sha2("edited", 256).alias("edited_sha256")
+    return signed.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")

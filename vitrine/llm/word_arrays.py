@@ -57,6 +57,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(begin)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each ``start`` to its ``end``, taken eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    length = end - start
+    out = _SEED ^ length.astype(np.uint64)
+    todo, at = np.arange(len(length)), 0
+    while len(todo):
+        left = length[todo] - at
+        piece = eights[start[todo] + at] & _FIRST_BYTES[np.clip(left, 0, 8)]
+        out[todo] = mix(out[todo] ^ piece)
+        todo, at = todo[left > 8], at + 8
+    return out
+
+
 @dataclass
 class WordArrays:
     """``start`` and ``end`` are byte positions; the words of text i are ``first[i]:first[i + 1]``."""
@@ -72,18 +87,8 @@ class WordArrays:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        length = self.end - self.start
-        out = _SEED ^ length.astype(np.uint64)
-        todo, at = np.arange(len(length)), 0
-        while len(todo):
-            left = length[todo] - at
-            piece = eights[self.start[todo] + at] & _FIRST_BYTES[np.minimum(left, 8)]
-            out[todo] = mix(out[todo] ^ piece)
-            todo, at = todo[left > 8], at + 8
-        return out
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.start, self.end)
 
 
 def find_words(column: pa.Array, lower_ascii: bool = False) -> WordArrays:
