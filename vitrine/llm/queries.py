@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import fingerprints, line_dedup, piece_codec, quality, sentence_pieces, source_mix, token_counts, token_files
+from vitrine.llm import fingerprints, line_dedup, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -68,3 +68,8 @@ def fingerprint_document_edits(spark: SparkSession, tables_dir: str) -> DataFram
     signed = fingerprints.fingerprint_edits(read_documents(spark, tables_dir))
     edited = F.sha2("edited", 256).alias("edited_sha256")
     return signed.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose 4-word shingles are equal to 85 percent or more."""
+    return shingle_join.link_similar(read_documents(spark, tables_dir), run_dir(spark, "shingle_join"))
