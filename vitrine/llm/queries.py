@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import fingerprints, line_dedup, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files
+from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -73,3 +73,17 @@ def fingerprint_document_edits(spark: SparkSession, tables_dir: str) -> DataFram
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose 4-word shingles are equal to 85 percent or more."""
     return shingle_join.link_similar(read_documents(spark, tables_dir), run_dir(spark, "shingle_join"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove strings of 50 bytes and more that an earlier document holds too, with a digest of what is left."""
+    done = byte_repeats.remove_repeated_bytes(read_documents(spark, tables_dir), run_dir(spark, "byte_repeats"))
+    n_removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed")
+    return done.select("doc_id", "n_bytes", n_removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 20 words and more that were written before, with a digest of what is left."""
+    done = passages.remove_repeated_passages(read_documents(spark, tables_dir), run_dir(spark, "passages"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["n"]).alias("n_removed")
+    return done.select("doc_id", "n_words", n_removed, F.sha2("kept", 256).alias("kept_sha256"))
