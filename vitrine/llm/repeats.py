@@ -26,10 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.joins import SENT_BYTES, small_side
 from vitrine.llm.word_arrays import mix, slices
 
-# Tables up to this size are sent to all tasks; larger ones are joined by a shuffle.
-SENT_BYTES = 64 << 20
 # Text whose stretches are gathered before equal ones are sent as one row.
 _TEXT_AT_ONCE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +100,7 @@ def marked(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Documents with their spans; a small table of spans is sent to the documents, not the other way round."""
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    return docs.join(F.broadcast(by_row) if 64 * spans.count() < SENT_BYTES else by_row, "row", how)
+    return docs.join(small_side(by_row), "row", how)
 
 
 def with_earlier_windows(docs: DataFrame, tokens: Tokens, length: int, rounds: Sequence[int], folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.llm.joins import small_side
 from vitrine.llm.word_arrays import find_words, mix, shingles, slices
 from vitrine.session import ship_package, spread
 
@@ -34,8 +35,6 @@ PERCENT = 85
 # Shingles are counted in a table of fixed size, so several share a count; it only decides their order.
 _COUNTERS = 1 << 20
 _CHUNKS = 16
-# Documents to verify are found by a list of their ids sent to all tasks while it is smaller than this.
-SENT_BYTES = 64 << 20
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +106,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int, fold
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if 32 * pairs.count() < SENT_BYTES else ids
-    docs.join(ids, "doc_id", "left_semi").write.parquet(f"{folder}/texts")
+    docs.join(small_side(ids, 32), "doc_id", "left_semi").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     @F.arrow_udf("boolean")
