@@ -35,27 +35,36 @@ PERCENT = 85
 # Shingles are counted in a table of fixed size, so several share a count; it only decides their order.
 _COUNTERS = 1 << 20
 _CHUNKS = 16
+# Bits of a shingle below its level.
+_LEVEL_AT = 58
 
 
-def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, A-Z as a-z, ascending, with the bounds of each text in them."""
+def shingle_sets(texts: pa.Array, length: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, A-Z as a-z, ascending, with the bounds of each text in them.
+
+    With ``levels``, one for each counter, shingles of higher levels are larger.
+    """
     words = find_words(texts, lower_ascii=True)
     found, bounds = shingles(words, words.hashes(), length)
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    order = np.lexsort((found, text))
-    found, text = found[order], text[order]
+    if levels is not None:
+        found = levels[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)] << np.uint64(_LEVEL_AT) | found >> np.uint64(64 - _LEVEL_AT)
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        found[begin:end].sort()
     new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-    return found[new], np.concatenate([[0], np.cumsum(np.bincount(text[new], minlength=len(texts)))])
+    new[1:] = found[1:] != found[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    total = np.concatenate([[0], np.cumsum(new)])
+    return found[new], total[bounds]
 
 
 def shingle_counts(docs: DataFrame, length: int) -> np.ndarray:
-    """How many documents hold the shingles of each counter; 4 MB at any size of the corpus."""
+    """How often the texts hold the shingles of each counter; a table of 8 MB at any size of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.int64)
         for batch in slices(batches):
-            found, _ = shingle_sets(batch.column("text"), length)
+            words = find_words(batch.column("text"), lower_ascii=True)
+            found, _ = shingles(words, words.hashes(), length)
             total += np.bincount((found & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
         parts = [zlib.compress(part.astype("<i8").tobytes(), 1) for part in np.split(total, _CHUNKS)]
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(_CHUNKS), pa.int32()), "counts": parts})
@@ -74,20 +83,17 @@ def first_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set and its ``first`` shingles in the common order."""
     counts = shingle_counts(docs, length)
     usual = 4 * max(1.0, counts.mean())
-    levels = docs.sparkSession.sparkContext.broadcast(np.log2(counts / usual + 1).astype(np.uint8))
+    levels = docs.sparkSession.sparkContext.broadcast(np.log2(counts / usual + 1).astype(np.uint64))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level_of = levels.value
         for batch in slices(batches):
-            found, bounds = shingle_sets(batch.column("text"), length)
+            found, bounds = shingle_sets(batch.column("text"), length, levels.value)
             n = np.diff(bounds)
             sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]) for x in (mix(found), mix(~found))]
             digest = np.stack([x[bounds[1:]] - x[bounds[:-1]] for x in sums], axis=1)
-            text = np.repeat(np.arange(len(n)), n)
-            order = np.lexsort((found, level_of[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)], text))
             n_first = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             chosen = np.arange(len(found)) - np.repeat(bounds[:-1], n) < np.repeat(n_first, n)
-            first = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_first)]), pa.int32()), pa.array(found[order][chosen].view(np.int64)))
+            first = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_first)]), pa.int32()), pa.array(found[chosen].view(np.int64)))
             digests = pa.array([row.tobytes() for row in digest], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), digests, first], ["doc_id", "n_shingles", "digest", "first"])
 
@@ -100,6 +106,24 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * common >= percent * (F.col("n") + F.col("other_n"))
 
 
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of groups whose first shingles have enough in common.
+
+    Up to where the first shingles of one set end, those of the other are known
+    too, so what they do not share there is missing in one of the sets.
+    """
+    pairs = pairs.distinct()
+    ids = pairs.select(F.explode(F.array("group", "other")).alias("doc_id")).distinct()
+    known = sets.join(small_side(ids, 32), "doc_id", "left_semi")
+    one = known.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), "first")
+    other = known.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("first").alias("other_first"))
+    ends_first = F.element_at("first", -1) <= F.element_at("other_first", -1)
+    rest = F.when(ends_first, F.col("n") - F.size("first")).otherwise(F.col("other_n") - F.size("other_first"))
+    common = rest + F.size(F.array_intersect("first", "other_first"))
+    joined = pairs.join(one, "group").join(other, "other")
+    return joined.where((100 + percent) * common >= percent * (F.col("n") + F.col("other_n"))).select("group", "other")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
     """Those pairs (``a``, ``b``) of document ids whose texts are similar."""
     spark = pairs.sparkSession
@@ -172,9 +196,10 @@ def link_similar(
 
     with_best = shared.where("group != best.group").selectExpr("group", "n", "at", "best.group AS other", "best.n AS other_n", "best.at AS other_at")
     several = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
-    candidates = expand(with_best.where(_may_link(percent)).select("group", "other").unionByName(several))
+    near_best = _close(with_best.where(_may_link(percent)).select("group", "other"), named, percent)
+    candidates = expand(near_best.unionByName(several))
     _verified(candidates, texts, length, percent, f"{folder}/verified-1").write.parquet(f"{folder}/links-1")
-    links = spark.read.parquet(f"{folder}/links-1")
+    links, tried = spark.read.parquet(f"{folder}/links-1"), spark.read.parquet(f"{folder}/verified-1/pairs")
     found = connected_components(links, f"{folder}/components-1")
 
     of_group = found.select(F.col("node").alias("group"), "component")
@@ -184,7 +209,8 @@ def link_similar(
     apart = labelled.where("component != best_component")
     others = labelled.selectExpr("shingle", "group AS other", "n AS other_n", "at AS other_at", "component AS other_component")
     left = apart.join(others, "shingle").where((F.col("component") != F.col("other_component")) & _may_link(percent))
-    left = expand(left.select("group", "other")).join(candidates, ["a", "b"], "left_anti")
+    left.select(F.greatest("group", "other").alias("group"), F.least("group", "other").alias("other")).distinct().write.parquet(f"{folder}/left")
+    left = expand(_close(spark.read.parquet(f"{folder}/left"), named, percent)).join(tried, ["a", "b"], "left_anti")
     more = _verified(left, texts, length, percent, f"{folder}/verified-2")
     more.write.parquet(f"{folder}/links-2")
     every = connected_components(links.unionByName(spark.read.parquet(f"{folder}/links-2")), f"{folder}/components-2")
