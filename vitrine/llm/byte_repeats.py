@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.repeats import covered, with_earlier_windows
-from vitrine.llm.word_arrays import text_bytes
+from vitrine.llm.word_arrays import in_slices, text_bytes
 from vitrine.session import ship_package, spread
 
 LENGTH = 50
@@ -35,7 +35,6 @@ def remove_repeated_bytes(docs: DataFrame, folder: str, doc_id: str = "doc_id",
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("struct<n_bytes: long, removed: array<struct<start: long, n: long>>, kept: binary>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         data, bounds = text_bytes(texts)
         gone = covered(spans, bounds, LENGTH)
@@ -49,7 +48,11 @@ def remove_repeated_bytes(docs: DataFrame, folder: str, doc_id: str = "doc_id",
         columns = [pa.array(np.diff(bounds)), pa.array(removed, kind), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["n_bytes", "removed", "kept"])
 
+    @F.arrow_udf("struct<n_bytes: long, removed: array<struct<start: long, n: long>>, kept: binary>")
+    def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return in_slices(remove, texts, spans)
+
     columns = spread(docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")))
     spans = with_earlier_windows(columns, byte_tokens, LENGTH, ROUNDS, folder)
     known = F.when(F.col("doc_id") < (1 << 63) - 1, F.col("doc_id"))
-    return spans.select(known.alias("doc_id"), remove("text", "spans").alias("done")).select("doc_id", "done.*")
+    return spans.select(known.alias("doc_id"), removed("text", "spans").alias("done")).select("doc_id", "done.*")

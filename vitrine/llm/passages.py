@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.repeats import marked, run_names, spread_windows, with_earlier_windows
-from vitrine.llm.word_arrays import find_words, mix
+from vitrine.llm.word_arrays import find_words, in_slices, mix
 from vitrine.session import ship_package, spread
 
 LENGTH = 20
@@ -51,7 +51,6 @@ def remove_repeated_passages(docs: DataFrame, folder: str, doc_id: str = "doc_id
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("struct<n_words: long, removed: array<struct<start: long, n: long>>, kept: string>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = find_words(texts)
         starts = marked(spans, words.first) | repeated_inside(words.hashes(), words.first, LENGTH)
@@ -67,7 +66,11 @@ def remove_repeated_passages(docs: DataFrame, folder: str, doc_id: str = "doc_id
         columns = [pa.array(np.diff(words.first)), pa.array(removed, kind), pa.array(kept, pa.binary()).cast(pa.string())]
         return pa.StructArray.from_arrays(columns, ["n_words", "removed", "kept"])
 
+    @F.arrow_udf("struct<n_words: long, removed: array<struct<start: long, n: long>>, kept: string>")
+    def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return in_slices(remove, texts, spans)
+
     columns = spread(docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")))
     spans = with_earlier_windows(columns, word_tokens, LENGTH, ROUNDS, folder)
     known = F.when(F.col("doc_id") < (1 << 63) - 1, F.col("doc_id"))
-    return spans.select(known.alias("doc_id"), remove("text", "spans").alias("done")).select("doc_id", "done.*")
+    return spans.select(known.alias("doc_id"), removed("text", "spans").alias("done")).select("doc_id", "done.*")

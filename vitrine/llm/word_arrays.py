@@ -7,7 +7,7 @@ the raw bytes and no Python string is made.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(begin)
 
 
+def in_slices(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
+    """``function`` of texts and columns beside them, called for runs of rows that ``slices`` cuts."""
+    batch = pa.RecordBatch.from_arrays([texts, *others], ["text", *map(str, range(len(others)))])
+    return pa.concat_arrays([function(*part.columns) for part in slices([batch])] or [function(texts, *others)])
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes from each ``start`` to its ``end``, taken eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
