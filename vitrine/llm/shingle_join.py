@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
 from vitrine.llm.joins import small_side
-from vitrine.llm.word_arrays import find_words, mix, shingles, slices
+from vitrine.llm.word_arrays import find_words, in_slices, mix, shingles, slices
 from vitrine.session import ship_package, spread
 
 SHINGLE_WORDS = 4
@@ -135,7 +135,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int, fold
 
     @F.arrow_udf("boolean")
     def similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return _similar_rows(*shingle_sets(ours, length), *shingle_sets(theirs, length), percent)
+        return in_slices(lambda a, b: _similar_rows(*shingle_sets(a, length), *shingle_sets(b, length), percent), ours, theirs)
 
     sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
     sides = sides.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
@@ -166,21 +166,20 @@ def link_similar(
     spark = docs.sparkSession
     ship_package(spark)
     texts = spread(docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text")))
-    first_shingles(texts, length, percent).write.parquet(f"{folder}/first")
+    prefix = F.struct(F.xxhash64("first"), F.xxhash64(F.lit(1), "first"))
+    first_shingles(texts, length, percent).withColumn("prefix", prefix).write.parquet(f"{folder}/first")
     sets = spark.read.parquet(f"{folder}/first")
 
-    # Documents with equal sets are one, named by the smallest id.
+    # Documents with equal sets are one, named by the smallest id; those with equal first shingles are a group.
     named = sets.where("n_shingles > 0 and doc_id is not null")
-    distinct = named.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"))
-    prefix = F.struct(F.xxhash64("first"), F.xxhash64(F.lit(1), "first"))
-    nodes = named.join(distinct.select(F.col("digest"), F.col("node").alias("doc_id")), ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
-    groups = nodes.select("doc_id", F.col("n_shingles").alias("n"), prefix.alias("prefix"), "first")
-    leaders = groups.groupBy("n", "prefix").agg(F.min("doc_id").alias("group"))
-    members = groups.select("doc_id", "n", "prefix").join(leaders, ["n", "prefix"]).select("group", "doc_id")
-    members.write.parquet(f"{folder}/members")
+    distinct = named.groupBy("digest", "n_shingles", "prefix").agg(F.min("doc_id").alias("node"))
+    distinct.write.parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    heads = distinct.groupBy("n_shingles", "prefix").agg(F.min("node").alias("group"))
+    distinct.join(heads, ["n_shingles", "prefix"]).select("group", F.col("node").alias("doc_id")).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    heads = groups.join(leaders.select("n", "prefix", F.col("group").alias("doc_id")), ["n", "prefix", "doc_id"])
-    placed = heads.select(F.col("doc_id").alias("group"), "n", F.posexplode("first").alias("at", "shingle"))
+    heads = named.join(small_side(members.select(F.col("group").alias("doc_id")).distinct(), 32), "doc_id", "left_semi")
+    placed = heads.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
 
     best = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("at", "n", "group")).alias("best")).where("held > 1")
     shared = placed.join(best.select("shingle", "best"), "shingle")
