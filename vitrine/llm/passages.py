@@ -30,7 +30,7 @@ def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def repeated_inside(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     """For each token whether the window from it on also starts earlier in the same text."""
     out = np.zeros(len(tokens), bool)
-    names = run_names(tokens, length)
+    (names,) = run_names(tokens, length)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     at = np.flatnonzero(text[: len(names)] == text[length - 1 :]) if len(names) else np.zeros(0, np.int64)
     _, firsts = np.unique(mix(names[at] ^ mix(text[at].astype(np.uint64))), return_index=True)

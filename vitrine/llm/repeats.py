@@ -30,21 +30,33 @@ from vitrine.llm.joins import SENT_BYTES, small_side
 from vitrine.llm.word_arrays import mix, slices
 
 # Text whose stretches are gathered before equal ones are sent as one row.
-_TEXT_AT_ONCE = 1 << 20
+_TEXT_AT_ONCE = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NAME_BITS = np.uint64((1 << 48) - 1)
 
 Tokens = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def run_names(tokens: np.ndarray, length: int) -> np.ndarray:
-    """A name for the run of ``length`` tokens from each token on, made from pairs of shorter runs' names."""
-    names, size = mix(tokens), 1
-    while size < length:
-        step = min(size, length - size)
-        names = mix(names[:-step] * _ODD + names[step:]) if len(names) > step else names[:0]
-        size += step
-    return names
+def run_names(tokens: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """Names for the runs of each of the ascending ``lengths`` from each token on.
+
+    A run's name is made from the names of two shorter runs that cover it, so
+    all lengths share the steps below them. ``tokens`` are random-looking.
+    """
+    names, size, out = tokens, 1, []
+    for length in lengths:
+        while size < length:
+            step = min(size, length - size)
+            if len(names) <= step:
+                names = names[:0]
+            else:
+                joined = names[:-step] * _ODD
+                joined += names[step:]
+                joined ^= joined >> np.uint64(31)
+                names = joined
+            size += step
+        out.append(names)
+    return out
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,8 +81,8 @@ def stretches(tokens: np.ndarray, bounds: np.ndarray, length: int, k: int, is_op
     whole = text[:n] == text[length - 1 :]
     if is_open is not None:
         whole &= is_open[:n]
-    windows = run_names(tokens, length)
-    names = _lowest(run_names(tokens, k), length - k + 1)
+    short, windows = run_names(tokens, k, length)
+    names = _lowest(mix(short), length - k + 1)
     at = np.flatnonzero(whole)
     new = np.ones(len(at), bool)
     if k < length:  # else each window is a stretch, also where neighbours are equal
@@ -100,7 +112,7 @@ def marked(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Documents with their spans; a small table of spans is sent to the documents, not the other way round."""
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    return docs.join(small_side(by_row), "row", how)
+    return docs.join(small_side(by_row, F.lit(64) + 32 * F.size("spans")), "row", how)
 
 
 def with_earlier_windows(docs: DataFrame, tokens: Tokens, length: int, rounds: Sequence[int], folder: str) -> DataFrame:
@@ -145,7 +157,7 @@ def with_earlier_windows(docs: DataFrame, tokens: Tokens, length: int, rounds: S
         path = f"{folder}/shared-{number}"
         firsts.where("again OR differs").select("name", "content", "first_id", "differs").write.parquet(path)
         shared = spark.read.parquet(path)
-        small = 8 * shared.count() < SENT_BYTES
+        small = 8 * shared.count() < 2 * SENT_BYTES
         sent = spark.sparkContext.broadcast(np.sort(shared.select("content").toArrow()["content"].to_numpy())) if small else None
 
         def places(batches: Iterator[pa.RecordBatch], cut=cut, sent=sent) -> Iterator[pa.RecordBatch]:
