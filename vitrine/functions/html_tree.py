@@ -22,6 +22,8 @@ Rules kept from the HTML standard's tree construction:
 
 from __future__ import annotations
 
+import html.entities
+import re
 from html.parser import HTMLParser
 
 # Elements that never have content (HTML standard, "void elements").
@@ -64,6 +66,25 @@ class Comment(str):
     """A comment node; it is a child node but contributes no text."""
 
 
+HTML_SPACE = re.compile("[ \\t\\n\\f\\r]+")
+ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*;?)")
+
+
+def attribute_text(written: str) -> str:
+    """Decode references in an attribute value; a name without ``;`` stays if ``=``, a letter or a digit follows."""
+
+    def decode(found: re.Match) -> str:
+        reference = found.group()
+        if reference[1] == "#":
+            return html.unescape(reference)
+        follows = written[found.end() : found.end() + 1]
+        known = reference[1:] in html.entities.html5 and (reference[-1] == ";" or follows != "=")
+        return html.entities.html5[reference[1:]] if known else reference
+
+    return REFERENCE.sub(decode, written)
+
+
 class Element:
     """An element node with its attributes and ordered child nodes."""
 
@@ -79,7 +100,7 @@ class Element:
 
     def classes(self) -> list[str]:
         value = self.attrs.get("class")
-        return value.split() if value else []
+        return [name for name in HTML_SPACE.split(value) if name] if value else []
 
     def text(self) -> str:
         """All descendant text, untrimmed, in document order."""
@@ -137,7 +158,21 @@ class _TreeBuilder(HTMLParser):
         else:
             children.append(node)
 
+    def _as_written(self, attrs) -> list:
+        """Attributes with references decoded by the browser's rule for attribute values."""
+        start_tag = self.get_starttag_text() if attrs else None
+        if not start_tag or "&" not in start_tag:
+            return attrs
+        written = [m.group(1) or m.group(2) or m.group(3) for m in ATTRIBUTE_VALUE.finditer(start_tag, start_tag.find(" ") + 1 or len(start_tag))]
+        with_value = [k for k, (_, value) in enumerate(attrs) if value]
+        written = [value for value in written if value]
+        if len(written) != len(with_value):
+            return attrs
+        decoded = dict(zip(with_value, map(attribute_text, written)))
+        return [(name, decoded.get(k, value)) for k, (name, value) in enumerate(attrs)]
+
     def _open(self, tag: str, attrs) -> Element:
+        attrs = self._as_written(attrs)
         values: dict = {}
         for name, value in attrs:
             if name not in values:
@@ -272,7 +307,7 @@ def parse_html(markup: str | None) -> Element:
     """Build the tree of one page; a NULL page gives an empty document."""
     builder = _TreeBuilder()
     if markup:
-        builder.feed(markup)
+        builder.feed(markup.replace("\r\n", "\n").replace("\r", "\n"))
         builder.close()
     return builder.root
 

@@ -35,7 +35,7 @@ class Step:
         if self.cls is not None:
             value = element.attrs.get("class")
             # substring test first: most elements fail it without splitting their class list
-            if not value or self.cls not in value or self.cls not in value.split():
+            if not value or self.cls not in value or self.cls not in element.classes():
                 return False
         return True
 

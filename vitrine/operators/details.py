@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.latest import latest_by_key
-from vitrine.operators.search import MISSING
+from vitrine.operators.search import MISSING, parsed_body
 
 # Sentence the shop appends to every size text; it points to a chart the catalogue does not print.
 SIZE_CHART_SENTENCE = "Подробную информацию см. в размерной сетке."
@@ -22,7 +22,7 @@ def parse_detail_responses(detail_responses: DataFrame) -> DataFrame:
     current = latest_by_key(
         detail_responses, ["article"], order=("fetched_at", "response_id"), values=["body"]
     )
-    product = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data.product", "variant")
+    product = F.try_variant_get(parsed_body(F.col("body")), "$.data.product", "variant")
     parsed = current.select("article", product.alias("p")).where(
         F.try_variant_get(F.col("p"), "$", "map<string,variant>").isNotNull()
     )
@@ -50,6 +50,11 @@ def join_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     return listed.join(d, "article", "left").withColumn("has_detail", F.coalesce("has_detail", F.lit(False)))
 
 
+def spread_nulls(key: str, *others: str) -> Column:
+    """``key`` for a left join; rows without one get different texts that match nothing, not one hot key."""
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*others).cast("string")))
+
+
 def resolve_gallery(with_details: DataFrame, current_pages: DataFrame, base_url: str) -> DataFrame:
     """Photos from the gallery page at ``base_url + url``, else from ``base_url + '/' + code``.
 
@@ -74,7 +79,7 @@ def resolve_gallery(with_details: DataFrame, current_pages: DataFrame, base_url:
     needs_fallback = F.col("p_page_url").isNotNull() & (F.col("p_g_n") == 0)
     step2 = step1.withColumn(
         "fallback_url", F.when(needs_fallback, F.concat(F.lit(base_url), F.lit("/"), F.col("code")))
-    ).join(fallback, F.col("fallback_url") == F.col("f_page_url"), "left")
+    ).join(fallback, spread_nulls("fallback_url", "url", "code") == F.col("f_page_url"), "left")
     outcome = (
         F.when(F.col("p_page_url").isNull(), "no_page")
         .when(F.col("p_g_n") > 0, "primary")

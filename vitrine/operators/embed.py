@@ -28,9 +28,16 @@ def data_uri_col(mime: Column, content: Column) -> Column:
 
 
 def image_uris(image_captures: DataFrame) -> DataFrame:
-    """(url, uri) of each captured URL's current image, encoded once per URL."""
+    """(url, uri) of each captured URL's current image, encoded once per URL.
+
+    The result is dealt out by a hash of the URL, so a join on the URL has to
+    deal it anew. Both sides of that join are then plain shuffles, and a URL that
+    very many products show can be split over tasks.
+    """
     latest = latest_by_key(image_captures, ["url"], order=("fetched_at", "capture_id"), values=["mime", "content"])
-    return latest.select(F.col("url").alias("photo_url"), data_uri_col(F.col("mime"), F.col("content")).alias("uri"))
+    return latest.select(F.col("url").alias("photo_url"), data_uri_col(F.col("mime"), F.col("content")).alias("uri")).repartition(
+        F.xxhash64("photo_url")
+    )
 
 
 def photo_refs(products: DataFrame, keys=("source", "category", "pos")) -> DataFrame:

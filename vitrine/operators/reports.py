@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.latest import latest_by_key
+from vitrine.operators.search import parsed_body
 from vitrine.operators.translate import pack_col
 
 
@@ -110,7 +111,7 @@ def translation_coverage(product_fields: DataFrame, translations: DataFrame, src
 
 def shared_photos(products: DataFrame) -> DataFrame:
     """Photo URLs shown by two or more products of a shop (placeholders, reused shots)."""
-    refs = products.select("source", "category", "pos", F.explode("photos").alias("url"))
+    refs = products.select("source", "category", "pos", F.explode(F.array_distinct("photos")).alias("url"))
     return (
         refs.groupBy("source", "url")
         .agg(F.count(F.lit(1)).alias("n_refs"), F.count_distinct("category").alias("n_categories"))
@@ -206,7 +207,7 @@ def product_page_changes(fields_per_capture: DataFrame, fields: list[str]) -> Da
 
 def quarantine_bad_responses(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """Every captured JSON response later jobs cannot use, with the reason."""
-    s_v = F.try_parse_json(F.col("body"))
+    s_v = parsed_body(F.col("body"))
     search = search_responses.select(
         F.lit("search_responses").alias("source_table"),
         "response_id",
@@ -216,7 +217,7 @@ def quarantine_bad_responses(search_responses: DataFrame, detail_responses: Data
         .when(F.try_variant_get(s_v, "$.results[0].hits", "array<variant>").isNull(), "no_hits")
         .alias("reason"),
     )
-    d_v = F.try_parse_json(F.col("body"))
+    d_v = parsed_body(F.col("body"))
     detail = detail_responses.select(
         F.lit("detail_responses").alias("source_table"),
         "response_id",

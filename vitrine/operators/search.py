@@ -26,9 +26,19 @@ def current_search_responses(search_responses: DataFrame) -> DataFrame:
     )
 
 
+def parsed_body(body: Column) -> Column:
+    """The one JSON value that ``body`` holds as a VARIANT; NULL if it holds none, or anything after it.
+
+    The parser stops at the end of the first value, so the body is parsed as
+    the only element of a list.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def hits_col(body: Column) -> Column:
     """``results[0].hits`` as an array of VARIANT; NULL for bad JSON or a non-array."""
-    return F.try_variant_get(F.try_parse_json(body), "$.results[0].hits", "array<variant>")
+    return F.try_variant_get(parsed_body(body), "$.results[0].hits", "array<variant>")
 
 
 def _get(v: Column, path: str, kind: str = "string") -> Column:

@@ -35,7 +35,7 @@ def materialize(spark: SparkSession, df: DataFrame, folder: str, partition_by: t
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)  # else partition values such as "007" become numbers
 
 
 @dataclass
