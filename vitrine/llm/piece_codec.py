@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,21 @@ from vitrine.llm.word_arrays import slices
 from vitrine.session import ship_package, spread
 
 # Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 250_000
+REMEMBERED = 800_000
 
 
 class PieceMismatch(ValueError):
     """The sentencepiece library encodes a word in another way."""
 
 
-def join_symbols(text: str, scores: dict[str, float]) -> list[str]:
-    """The symbols left when the best-scored adjacent pairs have been joined, leftmost first among equals."""
+def join_symbols(text: str, costs: dict[str, float]) -> list[str]:
+    """The symbols left when the best-scored adjacent pairs have been joined, leftmost first among equals.
+
+    ``costs`` are the pieces' scores, negated.
+    """
     symbols: list[str] = list(text)
     left, right = list(range(-1, len(text) - 1)), [*range(1, len(text)), -1]
-    agenda = [(-scores[a + b], i, a + b) for i, (a, b) in enumerate(zip(text, text[1:])) if a + b in scores]
+    agenda = [(costs[pair], i, pair) for i in range(len(text) - 1) if (pair := text[i : i + 2]) in costs]
     heapify(agenda)
     while agenda:
         _, i, joined = heappop(agenda)
@@ -45,8 +49,8 @@ def join_symbols(text: str, scores: dict[str, float]) -> list[str]:
         if right[i] >= 0:
             left[right[i]] = i
         for a, b in ((left[i], i), (i, right[i])):
-            if a >= 0 and b >= 0 and (pair := symbols[a] + symbols[b]) in scores:
-                heappush(agenda, (-scores[pair], a, pair))
+            if a >= 0 and b >= 0 and (pair := symbols[a] + symbols[b]) in costs:
+                heappush(agenda, (costs[pair], a, pair))
     return [symbol for symbol in symbols if symbol]
 
 
@@ -62,32 +66,37 @@ class PieceCodec:
         self.bytes_of |= {i: bytes([value]) for value, i in self.vocabulary.byte_ids.items()}
         self.bytes_of |= {i: b"" for i in ids if self.library.is_control(i)}
         self.bytes_of |= {i: " ⁇ ".encode() for i in ids if self.library.is_unknown(i)}
+        self.costs = {piece: -score for piece, score in self.vocabulary.scores.items()}
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            found = []
-            for symbol in join_symbols(part, self.vocabulary.scores):
+            ids: list[int] = []
+            for symbol in join_symbols(part, self.costs):
                 piece = self.vocabulary.ids.get(symbol)
-                found += [piece] if piece is not None else [self.vocabulary.byte_ids[b] for b in symbol.encode()]
+                ids += [piece] if piece is not None else [self.vocabulary.byte_ids[b] for b in symbol.encode()]
+            found = pack(f"<{len(ids)}i", *ids)
             if len(part) < 64:
                 self.parts[part] = found
         return found
 
-    def word_ids(self, word: str) -> list[int]:
-        return [i for part in self.vocabulary.parts(SPACE + word) for i in self._part(part)]
+    def word_ids(self, word: str) -> bytes:
+        return b"".join(map(self._part, self.vocabulary.parts(SPACE + word)))
 
     def learn(self, words: set[str]) -> None:
         """Encode words not seen before and compare them with the library's ids."""
         new = [word for word in words if word not in self.words]
-        theirs = self.library.encode([word.replace(SPACE, " ") for word in new], num_threads=1) if new else []
-        for word, expected in zip(new, theirs):
-            ids = self.word_ids(word)
-            if word and ids != expected:
-                raise PieceMismatch(f"{word[:80]!r}: {ids[:40]}, the library has {expected[:40]}")
-            self.words[word] = np.array(ids, "<i4").tobytes()
+        ours = [self.word_ids(word) for word in new]
+        self.words.update(zip(new, ours))
+        # The library gives no ids for an empty text, so the lone space is not compared.
+        checked = [(word, ids) for word, ids in zip(new, ours) if word]
+        theirs = self.library.encode([word.replace(SPACE, " ") for word, _ in checked], num_threads=1) if checked else []
+        same_lengths = [len(ids) // 4 for _, ids in checked] == list(map(len, theirs))
+        if not same_lengths or np.fromiter(chain.from_iterable(theirs), "<i4").tobytes() != b"".join([ids for _, ids in checked]):
+            word = next(word for (word, ids), other in zip(checked, theirs) if pack(f"<{len(other)}i", *other) != ids)
+            raise PieceMismatch(f"{word[:80]!r}")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""

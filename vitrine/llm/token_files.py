@@ -30,10 +30,13 @@ from vitrine.session import ship_package
 from vitrine.sources.files import filesystem_for
 
 # Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # Text that one file covers, about.
 FILE_BYTES = 32 << 20
 
+# Marks that may follow a word.
+_MARKS = ".,;:!?"
+
 _IDS_MAGIC, _TABLE_MAGIC, _TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 
@@ -53,20 +56,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        if self._ids(["a b\n c"]) != [b"".join(self._ids(["a", "b", "c"]))]:
-            raise ValueError("the tokenizer must drop white space")
+        if self._ids(["a B.,\n c"]) != [b"".join(self._ids(["a", "b", ".,", "c"]))]:
+            raise ValueError("the tokenizer must drop white space, take marks apart from letters and ignore case")
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Ask the library for new words, those of ASCII letters in lower case and without the marks after them."""
+        known, split = self.known, {}
+        for word in words:
+            if word not in known:
+                letters = word.rstrip(_MARKS)
+                if letters.isascii() and letters.isalpha():
+                    split[word] = (letters.lower(), word[len(letters) :])
+                else:
+                    split[word] = (word, "")
+        new = list({part for parts in split.values() for part in parts}.difference(known))
+        known.update(zip(new, self._ids(new)))
+        known.update({word: known[first] + known[marks] for word, (first, marks) in split.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
