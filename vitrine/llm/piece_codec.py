@@ -23,7 +23,7 @@ from vitrine.llm.word_arrays import slices
 from vitrine.session import ship_package, spread
 
 # Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 class PieceMismatch(ValueError):

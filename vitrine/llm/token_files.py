@@ -30,7 +30,7 @@ from vitrine.session import ship_package
 from vitrine.sources.files import filesystem_for
 
 # Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 # Text that one file covers, about.
 FILE_BYTES = 32 << 20
 
