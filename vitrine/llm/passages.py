@@ -1,10 +1,9 @@
-"""Removing passages that were written before, by parsing documents into copies of earlier text.
+"""Removing passages that were written before, by finding what each document copies from earlier text.
 
-Each document is read from left to right. Where a run of ``LENGTH`` words also
-starts earlier, in a reference block or in the document itself, it is taken as
-the start of a factor, which goes on as far as earlier text does. Where one
-factor ends and another begins, the runs across the border are looked up on
-their own. Words in factors are removed.
+All earlier documents form the reference. Each run of ``LENGTH`` words that also
+starts there, or before in the document itself, belongs to a factor, a copied
+stretch; where one factor meets the next, the runs across the border are looked
+up on their own. Words in factors are removed.
 """
 
 from __future__ import annotations
