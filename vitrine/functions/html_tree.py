@@ -17,6 +17,7 @@ Rules kept from the HTML standard's tree construction:
   (an empty ``p``) and ``</br>`` (a ``br``);
 * script and style text is raw text; references are decoded in text and in
   attribute values; the first of repeated attributes wins;
+* the content of ``template`` is left out;
 * input end closes everything.
 """
 
@@ -146,6 +147,8 @@ class _TreeBuilder(HTMLParser):
 
     def _append(self, node) -> None:
         parent = self.current
+        if parent.tag == "template":  # its content is no part of the document
+            return
         children = parent.children
         if isinstance(node, Element):
             parent.n_elements += 1

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import run_dir
+
 # Rows of one group ranked together by one task, at most.
 RANK_BUCKET = 1 << 16
 
@@ -70,6 +72,10 @@ def running_offsets(
     groups = list(groups)
     slices = slices or df.sparkSession.sparkContext.defaultParallelism
     sliced = df.repartitionByRange(slices, *groups, order).withColumn("_slice", F.spark_partition_id())
+    # Stored, because a second run of the partitioning may cut the rows in other places.
+    folder = run_dir(df.sparkSession, "slices")
+    sliced.write.parquet(folder)
+    sliced = df.sparkSession.read.schema(sliced.schema).parquet(folder)
     before_in_slice = Window.partitionBy("_slice", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.coalesce(F.sum(amount).over(before_in_slice), F.lit(0)))
     totals = sliced.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_total"))

@@ -7,9 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.page_udfs import answer_text_col
 from vitrine.operators.latest import latest_by_key
 from vitrine.operators.search import parsed_body
 from vitrine.operators.translate import pack_col
+from vitrine.session import spread
+
+# Repeated ids up to this number are sent to all tasks; more are joined by a shuffle.
+SENT_IDS = 1 << 20
 
 
 def count_listed(html_links: DataFrame, json_hits: DataFrame) -> DataFrame:
@@ -164,14 +169,19 @@ def capture_freshness(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def top_requested_texts(answered: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most requested (src_lang, dst_lang, text), answered or not, ranked."""
-    counts = answered.groupBy("src_lang", "dst_lang", "text").agg(
-        F.count(F.lit(1)).alias("n_captures"), F.count_if(F.col("translated").isNotNull()).alias("n_answered")
-    )
+def top_requested_texts(captures: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most requested (src_lang, dst_lang, text), answered or not, ranked.
+
+    Requests are counted without their pages; only pages of the top texts are parsed.
+    """
+    keys = ["src_lang", "dst_lang", "text"]
     order = [F.col("n_captures").desc(), F.col("src_lang"), F.col("dst_lang"), F.col("text")]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(
+    top = captures.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_captures")).orderBy(*order).limit(k)
+    pages, wanted = spread(captures).alias("pages"), F.broadcast(top).alias("top")
+    same = reduce(lambda a, b: a & b, [F.col(f"pages.{c}").eqNullSafe(F.col(f"top.{c}")) for c in keys])
+    answered = pages.join(wanted, same).select("top.*", answer_text_col("html").alias("translated"))
+    counted = answered.groupBy(*keys, "n_captures").agg(F.count("translated").alias("n_answered"))
+    return counted.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "src_lang",
         "dst_lang",
@@ -181,6 +191,14 @@ def top_requested_texts(answered: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def two_newest(captures: DataFrame) -> DataFrame:
+    """Ids of each URL's two newest captures; pages are not read."""
+    marks = captures.select("url", "capture_id", F.struct("fetched_at", "capture_id").alias("mark"))
+    newest = marks.groupBy("url").agg(F.max("mark").alias("newest"))
+    second = marks.join(newest, "url").where("mark < newest").groupBy("url").agg(F.max("mark").alias("newest"))
+    return newest.unionByName(second).select("newest.capture_id")
+
+
 def product_page_changes(fields_per_capture: DataFrame, fields: list[str]) -> DataFrame:
     """Fields that changed between the two newest captures of each URL.
 
@@ -238,6 +256,8 @@ def flag_bad_rows(table: DataFrame, id_col: str, required: tuple[str, ...], extr
         .where((F.col("_n") > 1) & F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("_repeated_id"))
     )
+    if repeated.count() <= SENT_IDS:  # the table, with its pages and images, then stays where it is
+        repeated = F.broadcast(repeated)
     flagged = table.join(repeated, F.col(id_col) == F.col("_repeated_id"), "left")
     rule = F.col(id_col).isNull() | F.col("_repeated_id").isNotNull()
     rule = reduce(lambda acc, c: acc | F.col(c).isNull(), required, rule)

@@ -8,6 +8,8 @@ response order needs no window or shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,28 +51,40 @@ def _absent(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNull()
 
 
-def hit_fields(hit: Column) -> list[Column]:
-    """Typed fields of one hit, with the absent flags the defaults need."""
+def hit_fields(hit: Column, written: Column) -> list[Column]:
+    """Typed fields of one hit, with the absent flags the defaults need.
+
+    ``written`` is the hit's JSON text. A value that is no string gives its text
+    from there, with ``1.0`` and the order of keys as they are, which a VARIANT
+    does not keep; white space goes and exponents are written out.
+    """
+    texts = F.from_json(written, "style_ref string, title string, subtitle string, color struct<code: string, group: string>, type string")
+
+    def text(path: str) -> Column:
+        return F.coalesce(reduce(lambda value, name: value[name], path.split("."), texts), _get(hit, f"$.{path}"))
+
     return [
-        _get(hit, "$.style_ref").alias("style_ref"),
-        _get(hit, "$.title").alias("title"),
+        text("style_ref").alias("style_ref"),
+        text("title").alias("title"),
         _absent(hit, "$.title").alias("title_absent"),
-        _get(hit, "$.subtitle").alias("subtitle"),
+        text("subtitle").alias("subtitle"),
         _absent(hit, "$.subtitle").alias("subtitle_absent"),
-        _get(hit, "$.color.code").alias("color_code"),
+        text("color.code").alias("color_code"),
         _get(hit, "$.color", "map<string,variant>").isNull().alias("color_absent"),
-        _get(hit, "$.color.group").alias("color_group"),
+        text("color.group").alias("color_group"),
         _absent(hit, "$.color.group").alias("group_absent"),
         _get(hit, "$.namespaces", "array<string>").alias("namespaces"),
-        _get(hit, "$.type").alias("type"),
+        text("type").alias("type"),
     ]
 
 
 def explode_search_hits(search_responses: DataFrame) -> DataFrame:
     """One row per hit of each category's current response, in response order."""
     current = current_search_responses(search_responses)
-    hits = current.select("category", F.posexplode(hits_col(F.col("body"))).alias("pos", "hit"))
-    return hits.select("category", "pos", *hit_fields(F.col("hit")))
+    written = F.from_json("body", "results array<struct<hits: array<string>>>")["results"]
+    both = current.select("category", hits_col(F.col("body")).alias("hits"), F.get(written, F.lit(0))["hits"].alias("written"))
+    hits = both.select("category", "written", F.posexplode("hits").alias("pos", "hit"))
+    return hits.select("category", "pos", *hit_fields(F.col("hit"), F.get("written", F.col("pos"))))
 
 
 def seed_namespaces(seeds: DataFrame) -> DataFrame:

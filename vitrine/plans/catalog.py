@@ -14,13 +14,16 @@ SOURCES = ("html", "json")
 _CARD_END = 1 << 30
 
 
+def shops_of(site: str) -> tuple[str, ...]:
+    """The shops that a ``site`` setting names: one, or both for ``'all'``; any other name is an error."""
+    if site != "all" and site not in SOURCES:
+        raise ValueError(f"unknown site {site!r}: expected 'html', 'json' or 'all'")
+    return SOURCES if site == "all" else (site,)
+
+
 def select_sources(products: DataFrame, site: str = "all") -> DataFrame:
     """Rows of one shop (``'html'`` or ``'json'``) or of both (``'all'``); any other name is an error."""
-    if site == "all":
-        return products
-    if site not in SOURCES:
-        raise ValueError(f"unknown site {site!r}: expected 'html', 'json' or 'all'")
-    return products.where(F.col("source") == site)
+    return products if site == "all" else products.where(F.col("source").isin(*shops_of(site)))
 
 
 def union_catalogs(*tables: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def build_catalog(
         F.sum("is_photo").cast("int").alias("n_photos"),
         F.sum("is_missing").cast("int").alias("n_missing_photos"),
     )
-    index = catalog_page_index(products, seeds.where(F.col("source").isin(*_sites(site))), max_rows_per_page)
+    index = catalog_page_index(products, seeds.where(F.col("source").isin(*shops_of(site))), max_rows_per_page)
     pages = index.join(bodies, page_keys, "left")
     return pages.select(
         *page_keys,
@@ -85,7 +88,3 @@ def build_catalog(
         F.coalesce("n_missing_photos", F.lit(0)).alias("n_missing_photos"),
         F.concat(page_open_col(F.col("heading")), F.coalesce("body", F.lit("")), F.lit(PAGE_CLOSE)).alias("html"),
     )
-
-
-def _sites(site: str) -> tuple[str, ...]:
-    return SOURCES if site == "all" else (site,)

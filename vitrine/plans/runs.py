@@ -21,10 +21,10 @@ from vitrine.operators.latest import latest_by_key
 from vitrine.plans import catalog
 from vitrine.plans.html_shop import ShopRun, collect_html_source
 from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys as _article_keys, collect_json_source
-from vitrine.schemas import CAPTURE_TABLES, PRODUCT_COLUMNS, REJECT_COLUMNS, REQUIRED_COLUMNS
+from vitrine.schemas import CAPTURE_TABLES, REQUIRED_COLUMNS
 from vitrine.session import run_dir, ship_package
 from vitrine.sources.captures import read_captures
-from vitrine.sources.product_tables import cluster_for_partitioned_write
+from vitrine.sources.product_tables import PARTITIONS, cluster_for_partitioned_write, with_category_key
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ class Run:
     @cached_property
     def html_run(self) -> ShopRun:
         run = collect_html_source(self.table("seeds"), self.current_pages, self.translations)
-        return ShopRun(self.keep(run.outcomes, "html_outcomes"))
+        return self._stored(run, "html_outcomes")
 
     @cached_property
     def gallery_pages(self) -> DataFrame:
@@ -98,7 +98,16 @@ class Run:
         run = collect_json_source(
             self.table("seeds"), self.table("search_responses"), self.table("detail_responses"), self.gallery_pages
         )
-        return ShopRun(self.keep(run.outcomes, "json_outcomes"))
+        return self._stored(run, "json_outcomes")
+
+    def _stored(self, run: ShopRun, name: str) -> ShopRun:
+        """A shop's products and rejects, written once as one table by source and category."""
+        return ShopRun(self.keep(with_category_key(run.outcomes), name, PARTITIONS))
+
+    def products_of(self, site: str) -> DataFrame:
+        """Products of the shops that ``site`` names; the others are not collected."""
+        shops = catalog.shops_of(site)
+        return catalog.union_catalogs(*[(self.html_run if s == "html" else self.json_run).products for s in shops])
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -106,20 +115,13 @@ class Run:
 
     @cached_property
     def products(self) -> DataFrame:
-        return catalog.union_catalogs(self.html_run.products, self.json_run.products)
+        return self.products_of("all")
 
     @cached_property
     def catalogued(self) -> DataFrame:
         """Products that belong to a category, the ones catalogue pages show."""
         return self.products.where(F.col("category").isNotNull())
 
-    def publish_products(self, sources: tuple[str, ...] = catalog.SOURCES) -> tuple[DataFrame, DataFrame]:
-        """Write the product and reject tables of ``sources``, partitioned by source and category."""
-        shops = [self.html_run if s == "html" else self.json_run for s in sources]
-        products = self.keep(catalog.union_catalogs(*[s.products for s in shops]), "products", ("source", "category"))
-        rejects = self.keep(catalog.union_catalogs(*[s.rejects for s in shops]), "rejects", ("source",))
-        return products.select(*PRODUCT_COLUMNS), rejects.select(*REJECT_COLUMNS)
-
 
 # -- extraction ------------------------------------------------------------------
 
@@ -250,7 +252,10 @@ def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def product_page_changes(spark: SparkSession, root: str) -> DataFrame:
     """Fields that changed between the two newest captures of each URL."""
-    facts = extract.capture_facts(read_captures(spark, root, "page_captures"))
+    run = Run(spark, root, "product_page_changes")
+    pages = run.table("page_captures")
+    newest = run.keep(reports.two_newest(pages), "newest")
+    facts = extract.capture_facts(pages).join(newest, "capture_id", "left_semi")
     f = F.col("facts")
     per_capture = facts.select(
         "url",
@@ -263,7 +268,7 @@ def product_page_changes(spark: SparkSession, root: str) -> DataFrame:
         extract.article_col(f).alias("article"),
         f["photos"].alias("photos"),
     )
-    return reports.product_page_changes(per_capture, ["title", "subtitle", "details", "materials", "article", "photos"])
+    return reports.product_page_changes(run.keep(per_capture, "fields"), ["title", "subtitle", "details", "materials", "article", "photos"])
 
 
 # -- JSON shop steps ---------------------------------------------------------------
@@ -362,38 +367,33 @@ def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_html_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products of the HTML shop; products and rejects are written as tables."""
-    products, _rejects = Run(spark, root, "collect_html").publish_products(("html",))
-    return products
+    """Products of the HTML shop, written as a table together with its rejects."""
+    return Run(spark, root, "collect_html").html_run.products
 
 
 def collect_html_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Listed HTML-shop links that give no product, with the first reason."""
-    _products, rejects = Run(spark, root, "collect_html").publish_products(("html",))
-    return rejects
+    return Run(spark, root, "collect_html").html_run.rejects
 
 
 def collect_json_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products of the JSON shop; products and rejects are written as tables."""
-    products, _rejects = Run(spark, root, "collect_json").publish_products(("json",))
-    return products
+    """Products of the JSON shop, written as a table together with its rejects."""
+    return Run(spark, root, "collect_json").json_run.products
 
 
 def collect_json_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Listed JSON-shop hits that give no product, with the first reason."""
-    _products, rejects = Run(spark, root, "collect_json").publish_products(("json",))
-    return rejects
+    return Run(spark, root, "collect_json").json_run.rejects
 
 
 def collect_all_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products of both shops in one table (written partitioned by source and category)."""
-    products, _rejects = Run(spark, root, "collect_all").publish_products()
-    return products
+    """Products of both shops as one table; each shop's are written by source and category."""
+    return Run(spark, root, "collect_all").products
 
 
 def select_sources(spark: SparkSession, root: str, site: str = "html") -> DataFrame:
     """Products of one shop (``site``), or of both for 'all'; other names fail."""
-    return catalog.select_sources(Run(spark, root, "select_sources").products, site)
+    return Run(spark, root, "select_sources").products_of(site)
 
 
 def count_listed(spark: SparkSession, root: str) -> DataFrame:
@@ -475,8 +475,7 @@ def capture_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def top_requested_texts(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most requested translation texts."""
-    answered = translate.answered_captures(read_captures(spark, root, "translation_captures"))
-    return reports.top_requested_texts(answered)
+    return reports.top_requested_texts(read_captures(spark, root, "translation_captures"))
 
 
 # -- catalogue ---------------------------------------------------------------------

@@ -57,11 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
 
     Outside local mode the setting is required; a local session without it gets
-    a fresh temporary folder.
+    a fresh temporary folder. A path without a scheme lies on the cluster's
+    default file system, for Spark's readers and for files written by tasks.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        return folder if ":" in folder.split("/")[0] or default.startswith("file:") else default.rstrip("/") + folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="vitrine-shared-")

@@ -1,6 +1,7 @@
 """The stored product table: Parquet partitioned by source and category.
 
-A run replaces exactly the categories it collected. Categories it collected
+Folders are named after ``category_key``, so that an empty category, none and
+one that looks like a number stay apart. A run replaces exactly the categories it collected. Categories it collected
 but found empty are replaced by one marker row with a NULL ``pos``, so the
 overwrite still reaches them; readers drop markers.
 """
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from vitrine.schemas import PRODUCT_COLUMNS, PRODUCTS
 
-PARTITIONS = ("source", "category")
+CATEGORY = ("source", "category")
+PARTITIONS = ("source", "category_key")
 # Rows of one category written by one task into one file, at most.
 ROWS_PER_FILE = 1 << 17
 
@@ -29,6 +31,22 @@ def cluster_for_partitioned_write(df: DataFrame, keys=PARTITIONS, order: str = "
     return df.repartition(*[F.col(k) for k in keys], run)
 
 
+def with_category_key(df: DataFrame) -> DataFrame:
+    """Add the name of each category's folder; no category gives NULL."""
+    return df.withColumn("category_key", F.concat(F.lit("="), "category"))
+
+
+def replace_categories(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` in place of what ``table`` holds of their categories; others stay (dynamic partition overwrite)."""
+    (
+        cluster_for_partitioned_write(with_category_key(rows))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(table)
+    )
+
+
 def read_product_table(spark: SparkSession, table: str) -> DataFrame:
     """Products of the stored table, markers of emptied categories left out."""
     return spark.read.schema(PRODUCTS).parquet(table).where(F.col("pos").isNotNull()).select(*PRODUCT_COLUMNS)
@@ -38,22 +56,15 @@ def write_products(products: DataFrame, table: str, collected: DataFrame | None
     """Replace the partitions of ``products`` (and of every ``collected`` category) in ``table``.
 
     ``collected`` holds (source, category) of every category the run read;
-    those without a product get a marker row. Other partitions stay untouched
-    (dynamic partition overwrite).
+    those without a product get a marker row. Other partitions stay untouched.
     """
     rows = products.select(*PRODUCT_COLUMNS)
     if collected is not None:
-        present = rows.select(*PARTITIONS).distinct()
-        empty = collected.select(*PARTITIONS).distinct().join(present, list(PARTITIONS), "left_anti")
-        markers = empty.select(*[F.col(c) if c in PARTITIONS else F.lit(None).cast(PRODUCTS[c].dataType).alias(c) for c in PRODUCT_COLUMNS])
+        present = rows.select(*CATEGORY).distinct()
+        empty = collected.select(*CATEGORY).distinct().join(present, list(CATEGORY), "left_anti")
+        markers = empty.select(*[F.col(c) if c in CATEGORY else F.lit(None).cast(PRODUCTS[c].dataType).alias(c) for c in PRODUCT_COLUMNS])
         rows = rows.unionByName(markers)
-    (
-        cluster_for_partitioned_write(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table)
-    )
+    replace_categories(rows, table)
 
 
 def refresh_categories(spark: SparkSession, new_products: DataFrame, collected: DataFrame, table: str) -> DataFrame:

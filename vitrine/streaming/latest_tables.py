@@ -1,14 +1,11 @@
 """Restart-safe upkeep of "newest capture wins" tables from streams of captures.
 
-A streaming aggregation keeps, per key, the values of the newest capture
-seen so far (``max_by`` over the capture order) in Spark's checkpointed state
-store, so late rows, older than rows already seen, never replace a newer
-answer and are never lost when they are the newest. Each micro-batch emits
-the keys it touched (update mode); ``foreachBatch`` appends them to the
-table's state log (``state_log``), replacing that batch's folder, so a batch
-replayed after a restart writes the same rows again instead of adding
-duplicates. The current table is the log's newest row per key
-(``read_latest``), read from the latest snapshot and the batches after it.
+Each micro-batch is reduced to its newest capture per key and appended to the
+table's state log (``state_log``). A replayed batch replaces its own folder,
+so a restart adds no duplicates. The current table is the log's newest capture
+per key (``read_latest``), read from the latest snapshot and the batches after
+it; late rows, older than rows already seen, therefore never replace a newer
+answer. Spark's state store holds nothing, however many keys there are.
 """
 
 from __future__ import annotations
@@ -21,15 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.page_rules import PageRules
 from vitrine.functions.page_udfs import answer_text_col
+from vitrine.operators.latest import latest_by_key
 from vitrine.schemas import PAGE_CAPTURES, TRANSLATION_CAPTURES
 from vitrine.streaming.state_log import COMPACT_EVERY, append_batch, read_log
 
 
-def _log_writer(table: str, keys: Sequence[str], compact_every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, table, keys, compact_every)
-
-    return write
+CAPTURE_ORDER = ("fetched_at", "capture_id")
 
 
 def maintain_latest(
@@ -47,20 +41,21 @@ def maintain_latest(
     start it again with the same ``checkpoint`` to take up new input.
     """
     cols = list(dict.fromkeys([*values, *order]))
-    latest = stream.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_latest"))
-    flat = latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(latest_by_key(batch, keys, order, cols), batch_id, table, keys, compact_every, order)
+
     return (
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_writer(table, keys, compact_every))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row of the newest batch in the log."""
-    return read_log(spark, table, keys).select(*columns)
+    """The current table: the newest capture per key in the log."""
+    return read_log(spark, table, keys, order=CAPTURE_ORDER).select(*columns)
 
 
 def capture_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -92,7 +87,7 @@ def maintain_current_pages(
     return maintain_latest(
         page_capture_stream(spark, incoming),
         ["url"],
-        ("fetched_at", "capture_id"),
+        CAPTURE_ORDER,
         ("capture_id", "fetched_at", "status", "html"),
         table,
         checkpoint,
@@ -118,7 +113,7 @@ def maintain_translations(
         "src_lang", "dst_lang", "text", "fetched_at", "capture_id", answer_text_col("html", rules).alias("translated")
     ).where(F.col("translated").isNotNull())
     return maintain_latest(
-        answered, ["src_lang", "dst_lang", "text"], ("fetched_at", "capture_id"), ("translated",), table, checkpoint, compact_every
+        answered, ["src_lang", "dst_lang", "text"], CAPTURE_ORDER, ("translated",), table, checkpoint, compact_every
     )
 
 

@@ -2,11 +2,10 @@
 
 All captures a shop's job reads arrive as one stream of events ``(kind, key,
 ...)``: each input stream is projected to the event shape and the streams are
-unioned, so one query with one checkpoint owns the job's state. Per key the
-state store keeps the newest capture (pages keep their parsed facts, not
-their markup). Each micro-batch
+unioned, so one query with one checkpoint owns the job's state. Pages are kept
+as their parsed facts, not their markup. Each micro-batch
 
-1. appends the keys it touched to the state log (``state_log``; a replayed
+1. appends its newest capture per key to the state log (``state_log``; a replayed
    batch replaces its own folder; snapshots keep reads short),
 2. finds the categories those keys feed (a listing page, a product page, a
    text, a search response, a detail, a gallery page), and
@@ -31,16 +30,18 @@ from vitrine.functions.page_udfs import FACTS_TYPE, answer_text_col, page_facts_
 from vitrine.operators.chunks import seed_categories
 from vitrine.operators.details import join_details, parse_detail_responses
 from vitrine.operators.extract import category_from_url_col, listing_links, page_fields
+from vitrine.operators.latest import latest_by_key
 from vitrine.operators.translate import pack_col
 from vitrine.plans.html_shop import collect_html_source, concatenate_listings
 from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys, collect_json_source
-from vitrine.schemas import DETAIL_RESPONSES, PAGE_CAPTURES, PRODUCT_COLUMNS, REJECT_COLUMNS, SEARCH_RESPONSES, TRANSLATION_CAPTURES
-from vitrine.sources.product_tables import cluster_for_partitioned_write
-from vitrine.streaming.latest_tables import capture_stream
+from vitrine.schemas import DETAIL_RESPONSES, PAGE_CAPTURES, PRODUCT_COLUMNS, PRODUCTS, REJECT_COLUMNS, SEARCH_RESPONSES, TRANSLATION_CAPTURES
+from vitrine.sources.product_tables import replace_categories
+from vitrine.streaming.latest_tables import CAPTURE_ORDER, capture_stream
 from vitrine.streaming.state_log import COMPACT_EVERY, append_batch, batch_rows, read_log
 
 _S = T.StringType()
 EVENT_KEYS = ("kind", "key", "src_lang", "dst_lang")
+OUTCOMES = T.StructType([*PRODUCTS.fields, T.StructField("key", _S), T.StructField("reason", _S)])
 EVENT_VALUES = ("capture_id", "fetched_at", "status", "facts", "translated", "body")
 
 
@@ -80,16 +81,9 @@ def detail_events(spark: SparkSession, folder: str, files_per_batch: int | None
     return _event(responses, "detail", "article", capture_id=F.col("response_id"), body=F.col("body"))
 
 
-def _newest_per_key(events: DataFrame) -> DataFrame:
-    latest = events.groupBy(*EVENT_KEYS).agg(
-        F.max_by(F.struct(*EVENT_VALUES), F.struct("fetched_at", "capture_id")).alias("_v")
-    )
-    return latest.select(*EVENT_KEYS, *[F.col(f"_v.{c}").alias(c) for c in EVENT_VALUES])
-
-
 def read_state(spark: SparkSession, log: str) -> DataFrame:
     """Newest event per key of the state log."""
-    return read_log(spark, log, EVENT_KEYS).select(*EVENT_KEYS, *EVENT_VALUES)
+    return read_log(spark, log, EVENT_KEYS, order=CAPTURE_ORDER).select(*EVENT_KEYS, *EVENT_VALUES)
 
 
 def current_pages_of(state: DataFrame) -> DataFrame:
@@ -113,18 +107,12 @@ def _write_outcomes(outcomes: DataFrame, affected: DataFrame, table: str) -> Non
     gone = affected.join(present, affected["category"].eqNullSafe(present["category"]), "left_anti")
     nulls = {c: F.lit(None).cast(rows.schema[c].dataType) for c in rows.columns if c not in ("source", "category")}
     markers = gone.select("source", "category", *[v.alias(k) for k, v in nulls.items()]).select(*rows.columns)
-    (
-        cluster_for_partitioned_write(rows.unionByName(markers))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "category")
-        .parquet(table)
-    )
+    replace_categories(rows.unionByName(markers), table)
 
 
 def read_outcomes(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
     """(products, rejects) of a maintained outcomes table."""
-    rows = spark.read.parquet(table).where(F.col("pos").isNotNull())
+    rows = spark.read.schema(OUTCOMES).parquet(table).where(F.col("pos").isNotNull())
     products = rows.where(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
     rejects = rows.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return products, rejects
@@ -133,7 +121,8 @@ def read_outcomes(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame
 def _run(events: DataFrame, log: str, checkpoint: str, on_batch, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_batch(batch, batch_id, log, EVENT_KEYS, compact_every)
+        newest = latest_by_key(batch, EVENT_KEYS, CAPTURE_ORDER, EVENT_VALUES)
+        append_batch(newest, batch_id, log, EVENT_KEYS, compact_every, CAPTURE_ORDER)
         # the logged keys, read back: the micro-batch (and its page parse) runs once
         state = read_state(spark, log).persist()
         try:
@@ -142,9 +131,7 @@ def _run(events: DataFrame, log: str, checkpoint: str, on_batch, compact_every:
             state.unpersist()
 
     return (
-        _newest_per_key(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        events.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()

@@ -3,7 +3,7 @@
 Layout under ``root``: ``log/batch=<id>/`` holds the rows a micro-batch
 changed (written with overwrite, so a replayed batch replaces its own
 folder), ``snapshots/upto=<id>/`` holds the whole table as of batch ``id``.
-The current table is the newest row per key among the latest complete
+The current table is the row of the greatest order per key among the latest complete
 snapshot and the log batches after it, so a read touches at most
 ``compact_every`` batches beyond one snapshot instead of the whole history.
 A snapshot without its ``_SUCCESS`` marker (a crash while writing) is never
@@ -42,9 +42,14 @@ def _latest_snapshot(root: str, below: int | None = None) -> int | None:
 
 
 def read_log(
-    spark: SparkSession, root: str, keys: Sequence[str], keep_batch: bool = False, snapshot_below: int | None = None
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    keep_batch: bool = False,
+    snapshot_below: int | None = None,
+    order: Sequence[str] = (BATCH,),
 ) -> DataFrame:
-    """The current table: per key, the row of the newest batch (snapshot first, then later batches).
+    """The current table: per key, the row with the greatest ``order``, by default that of the newest batch.
 
     ``snapshot_below`` ignores snapshots from that batch on, as a replayed
     batch must when it writes its snapshot again.
@@ -55,15 +60,22 @@ def read_log(
         snapshot = spark.read.parquet(f"{root}/snapshots/upto={upto}")
         log = snapshot.unionByName(log.where(F.col(BATCH) > upto))
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    current = latest_by_key(log, list(keys), order=(BATCH,), values=[*values, BATCH])
+    current = latest_by_key(log, list(keys), order=order, values=[*values, BATCH])
     return current if keep_batch else current.drop(BATCH)
 
 
-def append_batch(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
+def append_batch(
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    keys: Sequence[str],
+    compact_every: int = COMPACT_EVERY,
+    order: Sequence[str] = (BATCH,),
+) -> None:
     """Log one micro-batch's changed rows; every ``compact_every`` batches, write a snapshot."""
     batch.write.mode("overwrite").parquet(f"{root}/log/{BATCH}={batch_id}")
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        current = read_log(batch.sparkSession, root, keys, keep_batch=True, snapshot_below=batch_id)
+        current = read_log(batch.sparkSession, root, keys, keep_batch=True, snapshot_below=batch_id, order=order)
         current.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
 
 
