@@ -1,12 +1,13 @@
 """Repeated strings, passages and lines, similar documents and fingerprints against plain versions."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpus import WORD, documents, ids_and_texts, invented_texts
-from vitrine.llm import fingerprints
+from vitrine.llm import fingerprints, shingle_join
 from vitrine.llm.byte_repeats import remove_repeated_bytes
 from vitrine.llm.cuckoo import CuckooFilter
 from vitrine.llm.line_dedup import LineIndex, drop_repeated_lines
@@ -60,6 +61,22 @@ def test_similar_documents_by_components(spark, tmp_path):
     assert len(set(component.values())) < len(component) - 5
 
 
+def test_short_texts_with_a_shared_opening_link_with_all_their_copies(spark, tmp_path, monkeypatch):
+    # In a large corpus all these shingles are rare, so counts do not order them.
+    monkeypatch.setattr(shingle_join, "shingle_counts", lambda docs, length: np.zeros(1 << 20, np.int64))
+    rng, rows, component = random.Random(5), [], {}
+    for group in range(300):
+        opening = [f"g{group}w{k}" for k in range(12)]
+        ids = rng.sample(range(group * 5, group * 5 + 5), 5)
+        for name, lengths in (("a", (15, 16, 17)), ("x", (16, 17))):
+            words = opening + [f"g{group}{name}{k}" for k in range(5)]
+            own = [ids.pop() for _ in lengths]
+            rows += [(i, " ".join(words[:length])) for i, length in zip(own, lengths)]
+            component |= dict.fromkeys(own, min(own))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in link_similar(docs, str(tmp_path / "f")).collect()} == component
+
+
 def lines_left(texts):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     held = defaultdict(set)

@@ -8,9 +8,11 @@ of shingles and the same first ones form a group, and groups are compared:
 1. Every group meets the best placed group of each shared first shingle; pairs
    that sizes and places rule out are left out, the others are expanded to
    their members and verified on the texts.
-2. Groups that are not yet connected to that best group meet all others of
-   the shingle they are not connected to. After that no pair of documents that
-   could be similar is left unverified, except inside a component.
+2. Groups with a member that is not yet connected to that best group meet all
+   others of the shingle, unless all members of both are connected. Of these
+   groups, members not yet connected to each other are verified. After that no
+   pair of documents that could be similar is left unverified, except inside a
+   component.
 """
 
 from __future__ import annotations
@@ -186,30 +188,34 @@ def link_similar(
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    def expand(pairs: DataFrame) -> DataFrame:
-        """Pairs of members, for pairs of groups ``group`` and ``other``."""
-        ours = members.select("group", F.col("doc_id").alias("a"))
-        theirs = members.select(F.col("group").alias("other"), F.col("doc_id").alias("b"))
+    def expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """Pairs of members in different components, for pairs of groups ``group`` and ``other``."""
+        ours = members.select("group", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+        theirs = members.select(F.col("group").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
         pairs = pairs.distinct().join(ours, "group").join(theirs, "other")
-        return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        return pairs.where("of_a != of_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     with_best = shared.where("group != best.group").selectExpr("group", "n", "at", "best.group AS other", "best.n AS other_n", "best.at AS other_at")
     several = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
     near_best = _close(with_best.where(_may_link(percent)).select("group", "other"), named, percent)
-    candidates = expand(near_best.unionByName(several))
+    candidates = expand(near_best.unionByName(several), members.withColumn("component", F.col("doc_id")))
     _verified(candidates, texts, length, percent, f"{folder}/verified-1").write.parquet(f"{folder}/links-1")
     links, tried = spark.read.parquet(f"{folder}/links-1"), spark.read.parquet(f"{folder}/verified-1/pairs")
     found = connected_components(links, f"{folder}/components-1")
 
-    of_group = found.select(F.col("node").alias("group"), "component")
-    of_best = found.select(F.col("node").alias("best_group"), F.col("component").alias("best_component"))
-    labelled = shared.withColumn("best_group", F.col("best.group")).join(of_group, "group", "left").join(of_best, "best_group", "left")
-    labelled = labelled.select("shingle", "group", "n", "at", F.coalesce("component", "group").alias("component"), F.coalesce("best_component", "best_group").alias("best_component"))
-    apart = labelled.where("component != best_component")
-    others = labelled.selectExpr("shingle", "group AS other", "n AS other_n", "at AS other_at", "component AS other_component")
-    left = apart.join(others, "shingle").where((F.col("component") != F.col("other_component")) & _may_link(percent))
+    # The members of a group may be in several components; the lowest and the highest say whether they are.
+    labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled.select("group", "doc_id", F.coalesce("component", "doc_id").alias("component")).write.parquet(f"{folder}/labelled")
+    labelled = spark.read.parquet(f"{folder}/labelled")
+    spans = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    of_best = spans.select(F.col("group").alias("best_group"), F.col("low").alias("best_low"))
+    held = shared.withColumn("best_group", F.col("best.group")).join(spans, "group").join(of_best, "best_group")
+    apart = held.where("low != best_low or high != best_low").select("shingle", "group", "n", "at", "low", "high")
+    others = held.selectExpr("shingle", "group AS other", "n AS other_n", "at AS other_at", "low AS other_low", "high AS other_high")
+    connected = F.least("low", "other_low") == F.greatest("high", "other_high")
+    left = apart.join(others, "shingle").where((F.col("group") != F.col("other")) & ~connected & _may_link(percent))
     left.select(F.greatest("group", "other").alias("group"), F.least("group", "other").alias("other")).distinct().write.parquet(f"{folder}/left")
-    left = expand(_close(spark.read.parquet(f"{folder}/left"), named, percent)).join(tried, ["a", "b"], "left_anti")
+    left = expand(_close(spark.read.parquet(f"{folder}/left"), named, percent), labelled).join(tried, ["a", "b"], "left_anti")
     more = _verified(left, texts, length, percent, f"{folder}/verified-2")
     more.write.parquet(f"{folder}/links-2")
     every = connected_components(links.unionByName(spark.read.parquet(f"{folder}/links-2")), f"{folder}/components-2")
