@@ -31,8 +31,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of similar ones."""
-    linked = shingle_join.link_similar(docs, run_dir(spark, "shingle_join"))
+    """One document, the one with the smallest id, of each group that shares 80 percent of its runs of five words."""
+    linked = shingle_join.link_similar(docs, run_dir(spark, "shingle_join"), length=5, percent=80)
     others = linked.where("component_id < doc_id").select("doc_id")
     return docs.join(small_side(others, 32), "doc_id", "left_anti").select(docs.columns)
 
