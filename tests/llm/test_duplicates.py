@@ -124,3 +124,15 @@ def test_similar_documents_by_fingerprints(spark):
     words = [f"w{k}" for k in range(200)]
     docs = spark.createDataFrame([(5, " ".join(words)), (7, " ".join(words[:198])), (9, "other words than those"), (None, " ".join(words))], "doc_id long, text string")
     assert [(r.doc_id, r.first_id) for r in fingerprints.similar_documents(docs).collect()] == [(7, 5)]
+
+
+def test_copy_is_found_behind_unrelated_texts_of_its_template(spark):
+    template, rows = [f"t{k}" for k in range(300)], []
+    for i in range(100):
+        rows.append((i, " ".join(template + [f"d{i}w{k}" for k in range(42)])))
+    copies = {i + 100: " ".join(text.split()[: 5 * i - 250] + text.split()[5 * i - 210 :]) for i, text in rows[50:]}
+    docs = spark.createDataFrame(rows + list(copies.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.first_id) for r in fingerprints.similar_documents(docs).collect()}
+    signed = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs).collect()}
+    bands = {i: {(k, value[k : k + 32]) for k in range(0, 512, 32)} for i, value in signed.items()}
+    assert found == {(i, i - 100) for i in copies if bands[i] & bands[i - 100]} and len(found) > 40

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.components import connected_components
 from vitrine.llm.word_arrays import find_words, shingles, slices
-from vitrine.session import ship_package, spread
+from vitrine.session import run_dir, ship_package, spread
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -156,15 +157,28 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Fingerprints are cut into bands. Each document is compared with the first
     document, by id, of every band it shares, so a large group of copies gives
-    one pair per copy and band, not a pair for any two of them. Rows without an
-    id, and texts without words, resemble nothing; repeated rows count once.
+    one pair per copy and band, not a pair for any two of them. Documents that
+    this leaves without an earlier one, or unconnected to others of a band, are
+    then compared with those too. So every document that resembles an earlier
+    one of its bands is listed, and the pairs connect all that are alike; many
+    texts of one template that are not similar enough make this step grow. Rows
+    without an id, and texts without words, resemble nothing; repeated rows
+    count once. Steps are stored in a new folder under the shared one.
     """
+    folder = run_dir(docs.sparkSession, "similar_documents")
+    read = docs.sparkSession.read.parquet
     texts = docs.where(docs[doc_id].isNotNull()).select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    bands = F.inline(F.array(*[_band(k) for k in range(PERMUTATIONS // BAND_PLACES)]))
+    # The last band is the whole fingerprint: it brings each exact copy to the first one.
+    whole = F.struct(F.lit(-1).alias("band"), F.md5("fingerprint").alias("places"))
+    bands = F.inline(F.array(*[_band(k) for k in range(PERMUTATIONS // BAND_PLACES)], whole))
     signed = fingerprint(texts).where(F.col("fingerprint") != "f" * 4 * PERMUTATIONS).select("doc_id", bands)
-    firsts = signed.groupBy("band", "places").agg(F.min("doc_id").alias("first_id"))
-    pairs = signed.join(firsts, ["band", "places"]).where("first_id < doc_id").select("doc_id", "first_id").distinct()
+    signed.write.parquet(f"{folder}/bands")
+    signed = read(f"{folder}/bands")
+    firsts = signed.groupBy("band", "places").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("held")).where("held > 1").drop("held")
+    with_first = signed.join(firsts, ["band", "places"])
+    with_first.where("first_id < doc_id").select("doc_id", "first_id").distinct().write.parquet(f"{folder}/pairs")
+    pairs = read(f"{folder}/pairs")
 
     @F.arrow_udf("double")
     def jaccard(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -177,6 +191,27 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             out.append(common / max(1, len(one) + len(other) - common))
         return pa.array(out, pa.float64())
 
-    first_texts = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
-    compared = pairs.join(texts, "doc_id").join(first_texts, "first_id").select("doc_id", "first_id", jaccard("text", "first_text").alias("similarity"))
-    return compared.where(F.col("similarity") >= similarity)
+    def compare(pairs: DataFrame) -> DataFrame:
+        first_texts = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
+        compared = pairs.join(texts, "doc_id").join(first_texts, "first_id").select("doc_id", "first_id", jaccard("text", "first_text").alias("similarity"))
+        return compared.where(F.col("similarity") >= similarity)
+
+    compare(pairs).write.parquet(f"{folder}/similar")
+    similar = read(f"{folder}/similar")
+    component = connected_components(similar.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")), f"{folder}/components")
+    listed = similar.groupBy("doc_id").agg((F.max("similarity") == 1).alias("is_copy"))
+    # What an exact copy resembles, the first of the copies does too.
+    states = signed.select("doc_id").distinct().join(listed, "doc_id", "left").where("is_copy IS NOT TRUE")
+    states = states.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    states = states.select("doc_id", F.col("is_copy").isNotNull().alias("listed"), F.coalesce("component", "doc_id").alias("component"))
+    states.write.parquet(f"{folder}/states")
+    states = read(f"{folder}/states")
+
+    held = with_first.join(states, "doc_id")
+    lowest = held.groupBy("band", "places").agg(F.min_by("component", "doc_id").alias("usual"))
+    apart = held.join(lowest, ["band", "places"]).where("NOT listed OR component != usual").select("band", "places", "doc_id", "listed", "component")
+    others = held.select("band", "places", F.col("doc_id").alias("other"), F.col("listed").alias("other_listed"), F.col("component").alias("other_component"))
+    later_listed = F.when(F.col("doc_id") > F.col("other"), F.col("listed")).otherwise(F.col("other_listed"))
+    left = apart.join(others, ["band", "places"]).where((F.col("doc_id") != F.col("other")) & (~later_listed | (F.col("component") != F.col("other_component"))))
+    left = left.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("first_id")).distinct()
+    return similar.unionByName(compare(left.join(pairs, ["doc_id", "first_id"], "left_anti")))
