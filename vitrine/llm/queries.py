@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files
+from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files, word_runs
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -87,3 +87,24 @@ def remove_copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = passages.remove_repeated_passages(read_documents(spark, tables_dir), run_dir(spark, "passages"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["n"]).alias("n_removed")
     return done.select("doc_id", "n_words", n_removed, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of words of each document, with digests of all runs and of the collapsed text."""
+    done = word_runs.collapse_runs(docs)
+    # The greatest length first, then the smallest start and period.
+    ordered = F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"]))
+    longest = F.array_max(ordered)
+    listed = F.transform("runs", lambda run: F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"), run["period"].cast("string")))
+    found = done.withColumns({"longest": longest, "listed": F.array_join(F.transform(listed, lambda run: F.concat(run, F.lit("\n"))), "")})
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
