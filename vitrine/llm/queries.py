@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_counts, token_files, word_runs
+from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_alignment, token_counts, token_files, word_runs
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -108,3 +108,10 @@ def collapse_periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2("listed", 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document, and how usual the matches are."""
+    files = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), sentence_pieces.default_model()
+    aligned = token_alignment.align_tokens(read_documents(spark, tables_dir), *files, run_dir(spark, "token_alignment"), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
