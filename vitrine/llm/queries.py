@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_repeats, fingerprints, line_dedup, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_alignment, token_counts, token_files, word_runs
+from vitrine.llm import byte_repeats, fingerprints, line_dedup, page_text, passages, piece_codec, quality, sentence_pieces, shingle_join, source_mix, token_alignment, token_counts, token_files, word_runs
 from vitrine.session import run_dir
 
 # A model's window; longer documents are marked.
@@ -115,3 +115,10 @@ def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), sentence_pieces.default_model()
     aligned = token_alignment.align_tokens(read_documents(spark, tables_dir), *files, run_dir(spark, "token_alignment"), digest=True)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, one line a block, without menus, adverts, comments and the like."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    texts = page_text.extract_main_text(pages, page_text.train_trees(spark, run_dir(spark, "page_text")))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -29,9 +29,8 @@ from vitrine.llm.sentence_pieces import SPACE, PieceVocabulary, model_bytes
 from vitrine.llm.word_arrays import slices, text_bytes
 from vitrine.session import ship_package, spread
 
-# Words that are encoded in one go, and bytes of text whose words are aligned together.
+# Words that are encoded in one go.
 WORDS_AT_ONCE = 100
-BLOCK_BYTES = 6 << 20
 # Ids fit into this many bits.
 ID_BITS = 31
 # First two bytes of spaces beyond ASCII (and of some visible characters, before which words are then not cut).
@@ -184,7 +183,7 @@ def _align_blocks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = load_aligner(*sent.value), pyspark.TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, limit=BLOCK_BYTES)):
+        for number, batch in enumerate(slices(batches)):
             counts, groups, pairs, (text, slots, times) = aligner.align(batch.column("text"))
             n = batch.num_rows
             of_text, all_first = np.searchsorted(text, np.arange(n + 1)), np.array([0] + [len(pairs)] * n)
