@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from vitrine.operators.details import clean_size_col, parse_detail_responses
-from vitrine.operators.search import explode_search_hits, listed_hits
+from vitrine.operators.search import explode_search_hits, facet_counts, listed_hits, listed_skus
 from vitrine.plans.json_shop import article_keys
 
 SEED_SCHEMA = "seed_id bigint, source string, category string, url string, namespaces array<string>, added_at timestamp"
@@ -95,3 +95,23 @@ def test_detail_parse_and_size_cleaning(spark):
     parsed = parse_detail_responses(details).select("article", "size_absent", clean_size_col(F.col("size_and_fit")).alias("s"))
     got = {r.article: (r.s, r.size_absent) for r in parsed.collect()}
     assert got == {"A": ("W 30 H 20 ", False), "D": ("--", False), "E": ("--", True)}
+
+
+def test_values_stay_as_written(spark):
+    # Made up for the test: numbers, lists and objects where the shop writes strings.
+    hits = (
+        '{"style_ref": 1.0, "title": 1e2, "subtitle": {"b":1, "a":2}, "type": "PRODUCT", "namespaces": ["n"], '
+        '"color": {"code": 0.10, "group": [ 1,2 ]}, "products": [{"sku": 12.50, "size": "\\u0058L "}, {"sku": null}, 7, {"size": true}]},'
+        '{"style_ref": "S", "style_ref": "T", "type": "PRODUCT", "namespaces": ["n"], "color": "red", "products": {}},'
+        '{"type": "PRODUCT", "namespaces": ["n", 1], "color": {"code": "C"}, "products": null}'
+    )
+    search = search_table(spark, [("bags", 1, f' {{"results" : [ {{"hits": [{hits}] }}]}} '), ("shoes", 1, '{"results": [{"hits": [NaN]}]}')])
+    seeds = seeds_table(spark, [("bags", ["n"]), ("shoes", ["n"])])
+    first, second, third = explode_search_hits(search).orderBy("pos").collect()
+    assert (first.style_ref, first.title, first.subtitle, first.color_code, first.color_group) == ("1.0", "1e2", '{"b":1, "a":2}', "0.10", "[ 1,2 ]")
+    assert (second.style_ref, second.color_absent, second.group_absent, third.namespaces) == ("T", True, True, ["n", "1"])
+    rows = article_keys(search, seeds).orderBy("pos").collect()
+    assert [(r.article, r.title, r.colours) for r in rows] == [("1.0_0.10", "1e2", "[ 1,2 ]"), (None, "--", "--"), (None, "--", "--")]
+    assert [tuple(r) for r in facet_counts(search, seeds).collect()] == [("bags", "[ 1,2 ]", 1)]
+    skus = listed_skus(listed_hits(search, seeds)).orderBy("pos", "sku_pos").collect()
+    assert [tuple(r)[1:] for r in skus] == [(0, 0, "1.0_0.10", "12.50", "XL "), (0, 1, "1.0_0.10", None, None), (0, 2, "1.0_0.10", None, None), (0, 3, "1.0_0.10", None, "true")]

@@ -1,18 +1,17 @@
 """The JSON shop's search responses: hits, filtering, the page cap and defaults.
 
-Responses stay VARIANT until defaults are filled, because a key that is
-absent and a key that is JSON null mean different things to the shop.
-Filtering and ranking happen inside each response's hit array, so keeping
-response order needs no window or shuffle.
+Every job reads hits through one function, which keeps absent keys and JSON
+nulls apart, because they mean different things to the shop, and values that
+are no strings as they are written. Filtering and ranking happen inside each
+response's array of hits, so keeping response order needs no window or shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import hits_col
 from vitrine.operators.latest import latest_by_key
 
 # Hits one search page returns; the shop asks for one page only.
@@ -38,53 +37,15 @@ def parsed_body(body: Column) -> Column:
     return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
-def hits_col(body: Column) -> Column:
-    """``results[0].hits`` as an array of VARIANT; NULL for bad JSON or a non-array."""
-    return F.try_variant_get(parsed_body(body), "$.results[0].hits", "array<variant>")
-
-
-def _get(v: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(v, path, kind)
-
-
-def _absent(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant").isNull()
-
-
-def hit_fields(hit: Column, written: Column) -> list[Column]:
-    """Typed fields of one hit, with the absent flags the defaults need.
-
-    ``written`` is the hit's JSON text. A value that is no string gives its text
-    from there, with ``1.0`` and the order of keys as they are, which a VARIANT
-    does not keep; white space goes and exponents are written out.
-    """
-    texts = F.from_json(written, "style_ref string, title string, subtitle string, color struct<code: string, group: string>, type string")
-
-    def text(path: str) -> Column:
-        return F.coalesce(reduce(lambda value, name: value[name], path.split("."), texts), _get(hit, f"$.{path}"))
-
-    return [
-        text("style_ref").alias("style_ref"),
-        text("title").alias("title"),
-        _absent(hit, "$.title").alias("title_absent"),
-        text("subtitle").alias("subtitle"),
-        _absent(hit, "$.subtitle").alias("subtitle_absent"),
-        text("color.code").alias("color_code"),
-        _get(hit, "$.color", "map<string,variant>").isNull().alias("color_absent"),
-        text("color.group").alias("color_group"),
-        _absent(hit, "$.color.group").alias("group_absent"),
-        _get(hit, "$.namespaces", "array<string>").alias("namespaces"),
-        text("type").alias("type"),
-    ]
+HIT_COLUMNS = (
+    "style_ref title title_absent subtitle subtitle_absent color_code color_absent color_group group_absent namespaces type".split()
+)
 
 
 def explode_search_hits(search_responses: DataFrame) -> DataFrame:
     """One row per hit of each category's current response, in response order."""
-    current = current_search_responses(search_responses)
-    written = F.from_json("body", "results array<struct<hits: array<string>>>")["results"]
-    both = current.select("category", hits_col(F.col("body")).alias("hits"), F.get(written, F.lit(0))["hits"].alias("written"))
-    hits = both.select("category", "written", F.posexplode("hits").alias("pos", "hit"))
-    return hits.select("category", "pos", *hit_fields(F.col("hit"), F.get("written", F.col("pos"))))
+    hits = current_search_responses(search_responses).select("category", hits_col("body").alias("hits"))
+    return hits.select("category", F.posexplode("hits").alias("pos", "hit")).select("category", "pos", *[f"hit.{name}" for name in HIT_COLUMNS])
 
 
 def seed_namespaces(seeds: DataFrame) -> DataFrame:
@@ -100,25 +61,30 @@ def seed_namespaces(seeds: DataFrame) -> DataFrame:
     return pairs.groupBy("category").agg(F.collect_set("ns").alias("wanted"))
 
 
-def listed_hits(search_responses: DataFrame, seeds: DataFrame, limit: int | None = HITS_PER_PAGE) -> DataFrame:
-    """Hits of type PRODUCT in one of their category's namespaces, ranked, first ``limit`` kept.
+def wanted_hits(responses: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``responses`` with ``hits``, those of type PRODUCT in one of their category's namespaces, in place of ``body``.
 
-    Output: category, pos (rank among kept hits), orig_pos (index in the
-    response), the hit as VARIANT.
+    Each has its ``orig_pos`` in the response. Responses of categories without
+    a seed are left out; unusable ones have NULL hits.
     """
-    current = current_search_responses(search_responses).join(seed_namespaces(seeds), "category")
-    indexed = F.transform(hits_col(F.col("body")), lambda h, i: F.struct(i.alias("orig_pos"), h.alias("hit")))
+    read = responses.withColumn("hits", hits_col("body")).drop("body").join(seed_namespaces(seeds), "category")
+    indexed = F.transform("hits", lambda hit, i: F.struct(i.alias("orig_pos"), hit.alias("hit")))
 
     def keep(x: Column) -> Column:
-        wanted = F.arrays_overlap(_get(x["hit"], "$.namespaces", "array<string>"), F.col("wanted"))
-        return (_get(x["hit"], "$.type") == "PRODUCT") & F.coalesce(wanted, F.lit(False))
-
-    kept = F.filter(indexed, keep)
-    if limit is not None:
-        kept = F.slice(kept, 1, limit)
-    return current.select("category", F.posexplode(kept).alias("pos", "x")).select(
-        "category", "pos", F.col("x.orig_pos").alias("orig_pos"), F.col("x.hit").alias("hit")
-    )
+        return (x["hit"]["type"] == "PRODUCT") & F.coalesce(F.arrays_overlap(x["hit"]["namespaces"], F.col("wanted")), F.lit(False))
+
+    return read.withColumn("hits", F.filter(indexed, keep)).drop("wanted")
+
+
+def listed_hits(search_responses: DataFrame, seeds: DataFrame, limit: int | None = HITS_PER_PAGE) -> DataFrame:
+    """The wanted hits of each category's current response, ranked, first ``limit`` kept.
+
+    Output: category, pos (rank among kept hits), orig_pos (index in the
+    response) and the fields of the hit.
+    """
+    kept = wanted_hits(current_search_responses(search_responses), seeds)
+    hits = F.col("hits") if limit is None else F.slice("hits", 1, limit)
+    return kept.select("category", F.posexplode(hits).alias("pos", "x")).select("category", "pos", "x.orig_pos", "x.hit.*")
 
 
 def article_key_col(style_ref: Column, color_code: Column) -> Column:
@@ -126,24 +92,19 @@ def article_key_col(style_ref: Column, color_code: Column) -> Column:
     return F.concat(style_ref, F.lit("_"), color_code)
 
 
-def json_defaults(hit: Column) -> list[Column]:
+def json_defaults() -> list[Column]:
     """Title, subtitle and colours with the shop's defaults: absent gives '--', null stays null."""
-    title, subtitle = _get(hit, "$.title"), _get(hit, "$.subtitle")
-    group = _get(hit, "$.color.group")
-    colours = F.when(_get(hit, "$.color", "map<string,variant>").isNull() | _absent(hit, "$.color.group"), MISSING).otherwise(group)
-    return [
-        F.when(_absent(hit, "$.title"), MISSING).otherwise(title).alias("title"),
-        F.when(_absent(hit, "$.subtitle"), MISSING).otherwise(subtitle).alias("subtitle"),
-        colours.alias("colours"),
-    ]
+    fields = (("title", "title_absent", "title"), ("subtitle", "subtitle_absent", "subtitle"), ("color_group", "group_absent", "colours"))
+    return [F.when(F.col(absent), MISSING).otherwise(F.col(name)).alias(alias) for name, absent, alias in fields]
 
 
 def facet_counts(search_responses: DataFrame, seeds: DataFrame) -> DataFrame:
     """Matching hits per colour group and category (before the page cap); no group left out."""
-    hits = listed_hits(search_responses, seeds, limit=None)
-    return (
-        hits.select("category", _get(F.col("hit"), "$.color.group").alias("colour_group"))
-        .where(F.col("colour_group").isNotNull())
-        .groupBy("category", "colour_group")
-        .agg(F.count(F.lit(1)).alias("n_hits"))
-    )
+    hits = listed_hits(search_responses, seeds, limit=None).where(F.col("color_group").isNotNull())
+    return hits.groupBy("category", F.col("color_group").alias("colour_group")).agg(F.count(F.lit(1)).alias("n_hits"))
+
+
+def listed_skus(hits: DataFrame) -> DataFrame:
+    """One row per SKU of each listed hit, in the order the response gives them."""
+    skus = hits.select("category", "pos", article_key_col(F.col("style_ref"), F.col("color_code")).alias("article"), F.posexplode("products").alias("sku_pos", "p"))
+    return skus.select("category", "pos", "sku_pos", "article", "p.sku", "p.size")

@@ -15,19 +15,8 @@ GALLERY_BASE_URL = "https://www.orla-couture.example"
 
 def article_keys(search_responses: DataFrame, seeds: DataFrame, limit: int | None = HITS_PER_PAGE) -> DataFrame:
     """Listed hits with style_ref, colour code, article key and the filled defaults."""
-    hits = listed_hits(search_responses, seeds, limit)
-    h = F.col("hit")
-    style_ref = F.try_variant_get(h, "$.style_ref", "string")
-    color_code = F.try_variant_get(h, "$.color.code", "string")
-    return hits.select(
-        "category",
-        "pos",
-        "orig_pos",
-        style_ref.alias("style_ref"),
-        color_code.alias("color_code"),
-        article_key_col(style_ref, color_code).alias("article"),
-        *json_defaults(h),
-    )
+    article = article_key_col(F.col("style_ref"), F.col("color_code")).alias("article")
+    return listed_hits(search_responses, seeds, limit).select("category", "pos", "orig_pos", "style_ref", "color_code", article, *json_defaults())
 
 
 def collect_json_source(

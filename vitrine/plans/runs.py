@@ -285,14 +285,17 @@ def _listed(spark: SparkSession, root: str, limit):
 
 def filter_search_hits(spark: SparkSession, root: str) -> DataFrame:
     """Hits of type PRODUCT within their category's seed namespaces, ranked."""
-    hits = _listed(spark, root, None)
-    return hits.select("category", "orig_pos", "pos", F.try_variant_get("hit", "$.style_ref", "string").alias("style_ref"), F.try_variant_get("hit", "$.type", "string").alias("type"))
+    return _listed(spark, root, None).select("category", "orig_pos", "pos", "style_ref", "type")
 
 
 def cap_hits(spark: SparkSession, root: str) -> DataFrame:
     """The first 1,000 kept hits of each category."""
-    hits = _listed(spark, root, search.HITS_PER_PAGE)
-    return hits.select("category", "pos", "orig_pos", F.try_variant_get("hit", "$.style_ref", "string").alias("style_ref"))
+    return _listed(spark, root, search.HITS_PER_PAGE).select("category", "pos", "orig_pos", "style_ref")
+
+
+def collect_json_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Every SKU and size of the JSON shop's listed hits."""
+    return search.listed_skus(_listed(spark, root, search.HITS_PER_PAGE))
 
 
 def facet_counts(spark: SparkSession, root: str) -> DataFrame:
