@@ -24,9 +24,15 @@ SKU_WITH_SIZE = r"[A-Z0-9]{3,}-[A-Z0-9]{3,}-[A-Z0-9]{3,}/[A-Z0-9]{3,} [A-Z0-9]*"
 DETAILS_DROPPED_NODES = 2
 
 
-def capture_facts(page_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
-    """Every capture with its page answers (``facts``) in place of its markup."""
-    return spread(page_captures).select(
+def capture_facts(page_captures: DataFrame, rules: PageRules = PageRules(), only: DataFrame | None = None) -> DataFrame:
+    """Every capture with its page answers (``facts``) in place of its markup.
+
+    ``only``: a table of ``url``; pages of other URLs are neither parsed nor returned.
+    """
+    pages = spread(page_captures)
+    if only is not None:
+        pages = pages.join(only, "url", "left_semi")
+    return pages.select(
         "url", "capture_id", "fetched_at", "status", page_facts_col("html", rules).alias("facts")
     )
 

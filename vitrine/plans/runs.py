@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import chunks, details, embed, extract, render, reports, search, translate
+from vitrine.operators import chunks, details, embed, extract, history, render, reports, search, translate
 from vitrine.operators.latest import latest_by_key
 from vitrine.plans import catalog
 from vitrine.plans.html_shop import ShopRun, collect_html_source
@@ -271,6 +271,21 @@ def product_page_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_page_changes(run.keep(per_capture, "fields"), ["title", "subtitle", "details", "materials", "article", "photos"])
 
 
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and departures of items on every listing, capture by capture."""
+    run = Run(spark, root, "listing_changes")
+    items = history.listed_items(run.table("seeds"), run.table("page_captures"), run.table("search_responses"))
+    return history.listing_changes(run.keep(items, "items"))
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every HTML-shop product page."""
+    run = Run(spark, root, "product_history")
+    captures = run.keep(history.product_captures(run.table("page_captures")), "captures")
+    versions = history.product_history(captures, lambda versions: run.keep(versions, "versions"))
+    return versions.select("url", "version", *history.PRODUCT_FIELDS, "n_captures", "valid_from", "valid_to")
+
+
 # -- JSON shop steps ---------------------------------------------------------------
 
 
