@@ -81,3 +81,23 @@ def test_headings_close_each_other_and_anchors_do_not_nest():
 def test_first_of_repeated_attributes_wins_and_bare_attributes_are_empty():
     img = find(parse_html('<img src="a" src="b" itemprop>'), "img")[0]
     assert img.attrs == {"src": "a", "itemprop": ""}
+
+
+def test_tables_in_tables_keep_their_rows():
+    root = parse_html("<table><tr><td><ul><li>a<table><tr><td>1<td><p>2<tr><td>3</table></li><li>b</ul><td>c<tr><td>d</table>")
+    outer, inner = find(root, "table")
+    assert [len(row.children) for row in outer.children] == [2, 1]
+    assert [row.text() for row in inner.children] == ["12", "3"]
+    assert [li.text() for li in find(root, "li")] == ["a123", "b"]
+
+
+def test_end_of_formatting_leaves_blocks_open():
+    root = parse_html('<b><h1 class="main-title">x</b>y</h1><p>z</p><a href=1><div>p</a>q<a href=2>r</a></div>s')
+    assert find(root, "h1")[0].text() == "xy"
+    assert find(root, "p")[0].parent is root and find(root, "div")[0].text() == "pqr"
+
+
+def test_title_and_textarea_hold_text():
+    root = parse_html("<title>a <b>&amp; b</title><textarea><p>&lt;x</textarea><p>y</p>")
+    assert find(root, "title")[0].text() == "a <b>& b" and find(root, "textarea")[0].text() == "<p><x"
+    assert [p.text() for p in find(root, "p")] == ["y"]

@@ -12,11 +12,13 @@ Rules kept from the HTML standard's tree construction:
   an ordinary start tag;
 * a start tag of a block element closes an open ``p``; ``li``, ``dd``/``dt``
   and ``option`` close their open siblings; a heading closes an open heading;
+* table rows and cells close open ones of the same table only;
 * an end tag closes the nearest open element of that name unless a special
-  element stands in between; an unmatched end tag is ignored, except ``</p>``
-  (an empty ``p``) and ``</br>`` (a ``br``);
-* script and style text is raw text; references are decoded in text and in
-  attribute values; the first of repeated attributes wins;
+  element stands in between, which the end tag of a formatting element leaves
+  open; an unmatched end tag is ignored, except ``</p>`` (an empty ``p``) and
+  ``</br>`` (a ``br``);
+* script, style, title and textarea hold text only; references are decoded in
+  text and attribute values; the first of repeated attributes wins;
 * the content of ``template`` is left out;
 * input end closes everything.
 """
@@ -52,15 +54,16 @@ SPECIAL = frozenset(
     "table tbody td template textarea tfoot th thead title tr track ul wbr xmp".split()
 )
 
-# Formatting elements: their end tag closes them even across other elements.
+# Formatting elements: their end tag ends the formatting, not the elements in them.
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 # Boundaries of the standard's default element scope.
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
 
-
-# Special elements that a new list item may look past for an open sibling.
-_LIST_ITEM_PASS = frozenset(("address", "div", "p"))
+# Parts of tables: their end tags look past open cells, up to the table.
+TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+# Special elements that a new list item may not look past for an open sibling.
+_LIST_ITEM_STOP = SPECIAL - {"address", "div", "p"}
 
 
 class Comment(str):
@@ -184,13 +187,9 @@ class _TreeBuilder(HTMLParser):
         self._append(element)
         return element
 
-    def _in_scope(self, tags, extra_boundary=frozenset()) -> bool:
-        for element in reversed(self.stack):
-            if element.tag in tags:
-                return True
-            if element.tag in SCOPE_BOUNDARY or element.tag in extra_boundary:
-                return False
-        return False
+    def _in_scope(self, tags, boundary=SCOPE_BOUNDARY) -> bool:
+        inner = next((e.tag for e in reversed(self.stack) if e.tag in tags or e.tag in boundary), None)
+        return inner in tags
 
     def _pop_until(self, tags) -> None:
         while len(self.stack) > 1:
@@ -199,15 +198,24 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def _close_p(self) -> None:
-        if self._in_scope(("p",), frozenset(("button",))):
+        if self._in_scope(("p",), SCOPE_BOUNDARY | {"button"}):
             self._pop_until(("p",))
 
-    def _close_list_item(self, names) -> None:
+    def _close_sibling(self, names, boundary) -> None:
         for element in reversed(self.stack):
             if element.tag in names:
                 self._pop_until((element.tag,))
                 return
-            if element.tag in SPECIAL and element.tag not in _LIST_ITEM_PASS:
+            if element.tag in boundary:
+                return
+
+    def _end_formatting(self, tag) -> None:
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                special = any(element.tag in SPECIAL for element in self.stack[i:])
+                del self.stack[i : i + 1 if special else None]
+                return
+            if self.stack[i].tag in SCOPE_BOUNDARY:
                 return
 
     # -- parser callbacks --------------------------------------------------------
@@ -222,19 +230,21 @@ class _TreeBuilder(HTMLParser):
         if tag in HEADINGS and self.current.tag in HEADINGS:
             self.stack.pop()
         elif tag == "li":
-            self._close_list_item(("li",))
+            self._close_sibling(("li",), _LIST_ITEM_STOP)
             self._close_p()
         elif tag in ("dd", "dt"):
-            self._close_list_item(("dd", "dt"))
+            self._close_sibling(("dd", "dt"), _LIST_ITEM_STOP)
             self._close_p()
         elif tag == "option" and self.current.tag == "option":
             self.stack.pop()
-        elif tag == "a" and any(e.tag == "a" for e in self.stack):
-            self._pop_until(("a",))
-        elif tag in ("td", "th") and self.current.tag in ("td", "th"):
-            self.stack.pop()
-        elif tag == "tr" and any(e.tag == "tr" for e in self.stack):
-            self._pop_until(("tr",))
+        elif tag == "a":
+            self._end_formatting("a")
+        elif tag in ("td", "th"):
+            self._close_sibling(("td", "th"), ("tr", "table"))
+        elif tag == "tr":
+            self._close_sibling(("tr",), ("table",))
+        elif tag in ("title", "textarea"):
+            self.set_cdata_mode(tag)
         element = self._open(tag, attrs)
         if tag in VOID:
             return
@@ -261,28 +271,21 @@ class _TreeBuilder(HTMLParser):
             self._open("br", [])
             return
         if tag == "p":
-            if not self._in_scope(("p",), frozenset(("button",))):
+            if not self._in_scope(("p",), SCOPE_BOUNDARY | {"button"}):
                 self._open("p", [])
             else:
                 self._pop_until(("p",))
             return
         if tag in ("html", "body", "head"):
             return
-        if tag == "li":
-            if self._in_scope(("li",), frozenset(("ol", "ul"))):
-                self._pop_until(("li",))
-            return
-        if tag in HEADINGS:
-            if self._in_scope(HEADINGS):
-                self._pop_until(HEADINGS)
-            return
         if tag in FORMATTING:
-            if any(e.tag == tag for e in self.stack):
-                self._pop_until((tag,))
+            self._end_formatting(tag)
             return
         if tag in SPECIAL:
-            if self._in_scope((tag,)):
-                self._pop_until((tag,))
+            tags = HEADINGS if tag in HEADINGS else (tag,)
+            lists = ("ol", "ul") if tag == "li" else ()
+            if self._in_scope(tags, ("table", "template") if tag in TABLE_PARTS else SCOPE_BOUNDARY.union(lists)):
+                self._pop_until(tags)
             return
         for i in range(len(self.stack) - 1, 0, -1):
             element = self.stack[i]
@@ -294,16 +297,12 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if data:
-            self._append(data)
+            self._append(html.unescape(data) if self.cdata_elem in ("title", "textarea") else data)
 
     def handle_comment(self, data):
         self._append(Comment(data))
 
-    def unknown_decl(self, data):
-        self._append(Comment(data))
-
-    def handle_pi(self, data):
-        self._append(Comment(data))
+    unknown_decl = handle_pi = handle_comment
 
 
 def parse_html(markup: str | None) -> Element:
