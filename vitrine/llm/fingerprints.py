@@ -103,7 +103,8 @@ def in_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block
 
     blocks = columns.withColumn("block", block_of("place"))
     lowest = columns.select("place", block_of("place").alias("its_block")).groupBy("its_block").agg(F.min("place").alias("place"))
-    firsts = columns.join(lowest, "place").groupBy("its_block", "place", "doc_id").agg(F.min("text").alias("text"))
+    # At most MOST_BLOCKS rows, so they go to every task and the texts stay where they are.
+    firsts = columns.join(F.broadcast(lowest), "place").groupBy("its_block", "place", "doc_id").agg(F.min("text").alias("text"))
     order, every = Window.orderBy("its_block"), Window.orderBy("its_block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.coalesce(F.lag("its_block").over(order), F.last("its_block").over(every))
     added = firsts.select(before.alias("block"), "place", "doc_id", "text", F.lit(True).alias("is_next"))
