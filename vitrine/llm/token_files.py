@@ -212,7 +212,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                     yield _as_batch(rows)
 
-    return starts.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    # Given a number, Spark keeps the parts apart, small as the list of files is.
+    return starts.repartition(max(files.count(), 1), "file").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
