@@ -22,8 +22,8 @@ from vitrine.llm.sentence_pieces import SPACE, PieceVocabulary, model_bytes
 from vitrine.llm.word_arrays import slices
 from vitrine.session import ship_package, spread
 
-# Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 300_000
+# Characters of the words and parts whose ids a Python worker remembers; beyond that, and when a task ends, all are forgotten.
+REMEMBERED = 2_000_000
 
 
 class PieceMismatch(ValueError):
@@ -67,8 +67,12 @@ class PieceCodec:
         self.bytes_of |= {i: b"" for i in ids if self.library.is_control(i)}
         self.bytes_of |= {i: " ⁇ ".encode() for i in ids if self.library.is_unknown(i)}
         self.costs = {piece: -score for piece, score in self.vocabulary.scores.items()}
+        self.forget()
+
+    def forget(self) -> None:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _part(self, part: str) -> bytes:
         found = self.parts.get(part)
@@ -80,6 +84,7 @@ class PieceCodec:
             found = pack(f"<{len(ids)}i", *ids)
             if len(part) < 64:
                 self.parts[part] = found
+                self.remembered += len(part)
         return found
 
     def word_ids(self, word: str) -> bytes:
@@ -90,6 +95,7 @@ class PieceCodec:
         new = [word for word in words if word not in self.words]
         ours = [self.word_ids(word) for word in new]
         self.words.update(zip(new, ours))
+        self.remembered += sum(map(len, new))
         # The library gives no ids for an empty text, so the lone space is not compared.
         checked = [(word, ids) for word, ids in zip(new, ours) if word]
         theirs = self.library.encode([word.replace(SPACE, " ") for word, _ in checked], num_threads=1) if checked else []
@@ -101,10 +107,8 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
         split = [self.vocabulary.words(text) for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
+        if self.remembered > REMEMBERED:
+            self.forget()
         self.learn(set().union(*split))
         end = np.array([self.end_id], "<i4").tobytes()
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + end, "<i4") for words in split]
@@ -140,6 +144,7 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
             ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(encoded)))
             decoded = pa.array([codec.decode(own) for own in encoded], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+        codec.forget()  # the worker may serve other steps next
 
     columns = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     kind = columns.schema["doc_id"].dataType.simpleString()
