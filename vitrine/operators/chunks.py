@@ -23,14 +23,12 @@ def n_chunks_col(
 ) -> Column:
     """Number of chunks for a category of ``n`` rows.
 
-    ``max_rows_per_page`` optionally raises the count so that no page holds
-    more rows (pages inline their images, and one value must stay well under
-    Spark's 2 GB limit); without it the shop's fixed 7 or 20 pages apply.
+    With ``max_rows_per_page`` there are as few as hold that many rows each, and
+    none for no rows; without it the shop's fixed 7 or 20 apply.
     """
-    k = F.when(n <= threshold, F.lit(small)).otherwise(F.lit(large))
     if max_rows_per_page:
-        k = F.greatest(k, F.ceil(n / F.lit(max_rows_per_page)).cast("int"))
-    return k.cast("int")
+        return F.ceil(n / F.lit(max_rows_per_page)).cast("int")
+    return F.when(n <= threshold, F.lit(small)).otherwise(F.lit(large)).cast("int")
 
 
 def chunk_of_col(i: Column, n: Column, k: Column) -> Column:
@@ -96,7 +94,7 @@ def catalog_page_index(products: DataFrame, seeds: DataFrame, max_rows_per_page:
         "source", "category", F.coalesce("n", F.lit(0)).alias("n")
     )
     k = n_chunks_col(F.col("n"), max_rows_per_page=max_rows_per_page)
-    pages = categories.select("source", "category", "n", k.alias("n_chunks")).select(
+    pages = categories.select("source", "category", "n", k.alias("n_chunks")).where("n_chunks > 0").select(
         "source", "category", "n", "n_chunks", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk")
     )
     return pages.select(

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import chunks, details, embed, extract, history, render, reports, search, translate
-from vitrine.operators.latest import latest_by_key
+from vitrine.operators.latest import latest_with_payload
 from vitrine.plans import catalog
 from vitrine.plans.html_shop import ShopRun, collect_html_source
 from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys as _article_keys, collect_json_source
 from vitrine.schemas import CAPTURE_TABLES, REQUIRED_COLUMNS
 from vitrine.session import run_dir, ship_package
 from vitrine.sources.captures import read_captures
+from vitrine.sources.html_files import write_catalog_html as write_pages
 from vitrine.sources.product_tables import PARTITIONS, cluster_for_partitioned_write, with_category_key
 
 
@@ -133,9 +134,8 @@ def _fields(spark: SparkSession, root: str) -> DataFrame:
 def latest_page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Current capture per URL with its body and how often the URL was captured; written as a table."""
     pages = read_captures(spark, root, "page_captures")
-    current = latest_by_key(
-        pages, ["url"], values=["capture_id", "fetched_at", "status", "html"], count_as="n_captures"
-    )
+    current = latest_with_payload(pages, ["url"], ["html"], values=["capture_id", "fetched_at", "status"], count_as="n_captures")
+    current = current.select("url", "capture_id", "fetched_at", "status", "html", "n_captures")
     return materialize(spark, current, os.path.join(run_dir(spark, "current_pages"), "current_pages"))
 
 
@@ -534,27 +534,27 @@ def latest_images(spark: SparkSession, root: str) -> DataFrame:
     return embed.latest_images(read_captures(spark, root, "image_captures"))
 
 
-def _catalog_pages(run: Run) -> DataFrame:
-    pages = catalog.build_catalog(run.catalogued, run.table("seeds"), run.table("image_captures"))
-    return run.keep(pages, "catalog_pages")
+def _published_pages(run: Run, max_rows_per_page: int | None = None) -> DataFrame:
+    """Catalogue pages, stored as a table and each as its own HTML file."""
+    pages = run.keep(catalog.build_catalog(run.catalogued, run.table("seeds"), run.table("image_captures"), max_rows_per_page=max_rows_per_page), "catalog_pages")
+    run.keep(write_pages(pages, run.path("html")), "written")
+    return pages
 
 
 def build_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
     """All catalogue pages; each is also written as its own HTML file."""
-    from vitrine.sources.html_files import write_catalog_html as write_pages
+    return _published_pages(Run(spark, root, "build_catalog_pages")).drop("first_pos", "last_pos")
 
-    run = Run(spark, root, "build_catalog_pages")
-    pages = _catalog_pages(run)
-    run.keep(write_pages(pages, run.path("html")), "written")
-    return pages
 
+def catalog_pages_by_size(spark: SparkSession, root: str, max_rows_per_page: int = 50) -> DataFrame:
+    """Catalogue pages of at most so many products each; each is also written as its own HTML file."""
+    return _published_pages(Run(spark, root, "catalog_pages_by_size"), max_rows_per_page)
 
-def write_catalog_html(spark: SparkSession, root: str) -> DataFrame:
-    """Write every catalogue page as its own HTML file; one row per file written."""
-    from vitrine.sources.html_files import write_catalog_html as write_pages
 
+def write_catalog_html(spark: SparkSession, root: str) -> DataFrame:
+    """Write every catalogue page, of any size, as its own HTML file; one row per file written."""
     run = Run(spark, root, "write_catalog_html")
-    return run.keep(write_pages(_catalog_pages(run), run.path("html")), "written")
+    return run.keep(catalog.write_catalog(run.catalogued, run.table("seeds"), run.table("image_captures"), run.path("html")), "written")
 
 
 def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -84,8 +84,8 @@ def write_documents(df: DataFrame, root: str, folder: str, name: str, content: s
     )
 
 
-def write_line_files(df: DataFrame, root: str, folder: str, name: str, order: str, line: str) -> DataFrame:
-    """Write the ``line`` values of each (folder, name) as one file, in ``order``, one per line.
+def write_line_files(df: DataFrame, root: str, folder: str, name: str, order: str, line: str, end: str = "\n") -> DataFrame:
+    """Write the ``line`` values of each (folder, name) as one file, in ``order``, each followed by ``end``.
 
     A file's rows go to one task, which streams them batch by batch in order.
     Returns one row per file: folder, file_name, n_lines, n_bytes.
@@ -104,7 +104,7 @@ def write_line_files(df: DataFrame, root: str, folder: str, name: str, order: st
                         done.append((key[0], key[1], current.n_lines, current.n_bytes))
                     key = (sub, file_name)
                     current = _Output(filesystem, base, sub, file_name)
-                current.write((text + "\n").encode("utf-8"))
+                current.write((text + end).encode("utf-8"))
                 current.n_lines += 1
             if done:
                 yield pd.DataFrame(done, columns=[f.name for f in WRITTEN.fields])
