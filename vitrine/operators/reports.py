@@ -264,3 +264,37 @@ def flag_bad_rows(table: DataFrame, id_col: str, required: tuple[str, ...], extr
     if extra is not None:
         rule = rule | ~F.coalesce(extra, F.lit(False))
     return flagged.withColumn("_bad", rule).drop("_repeated_id")
+
+
+def unique_products(outcomes: DataFrame) -> DataFrame:
+    """One record per product, found by its ``key``, however often it is listed.
+
+    All fields come from the first listed row, by category (none last), then ``pos``.
+    """
+    fields = ["article", "title", "subtitle", "more_details", "materials", "size_and_fit", "colours", "photos"]
+    place = F.struct(F.col("category").isNull(), "category", "pos")
+    merged = outcomes.where(F.col("reason").isNull()).groupBy("source", F.col("key").alias("product_key")).agg(
+        F.count(F.lit(1)).alias("n_listed"), F.array_sort(F.collect_set("category")).alias("categories"), F.min_by(F.struct(*fields), place).alias("first")
+    )
+    return merged.select("source", "product_key", "n_listed", "categories", "first.*")
+
+
+def extraction_gaps(captures: DataFrame) -> DataFrame:
+    """Per site and day: captures of product pages, error pages, and how many good pages fail to give each field.
+
+    ``captures``: url, fetched_at, status and the product fields of every capture.
+    """
+    site = F.regexp_extract("url", r"(?s)^.*?://([^/]*)", 1)
+    good = F.coalesce(F.col("status") < 400, F.lit(True))
+
+    def gaps(missing: Column) -> Column:
+        return F.count_if(good & missing)
+
+    named = captures.withColumns({"site": F.when(F.contains("url", F.lit("://")), site), "day": F.to_date("fetched_at")})
+    return named.groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("n_captures"),
+        F.count_if(~good).alias("n_errors"),
+        *[gaps(F.col(name).isNull()).alias(f"no_{name}") for name in ("title", "subtitle", "details", "materials", "article")],
+        gaps((F.size("photos") == 0) & ~F.col("missing_src")).alias("no_photos"),
+        gaps(F.col("missing_src")).alias("photo_without_src"),
+    )

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import chunks, details, embed, extract, history, render, reports, search, translate
+from vitrine.operators import chunks, details, embed, extract, history, list_translations, render, reports, search, translate
 from vitrine.operators.latest import latest_with_payload
 from vitrine.plans import catalog
 from vitrine.plans.html_shop import ShopRun, collect_html_source
@@ -465,6 +465,31 @@ def shared_photos(spark: SparkSession, root: str) -> DataFrame:
     return reports.shared_photos(Run(spark, root, "shared_photos").products)
 
 
+def damaged_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Product lists whose translation has another number of items."""
+    run = Run(spark, root, "damaged_translations")
+    return list_translations.damaged_translations(list_translations.list_texts(_html_product_fields(run)), run.translations)
+
+
+def repair_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Untranslated and damaged product lists, rebuilt from the translations of their items."""
+    run = Run(spark, root, "repair_translations")
+    return list_translations.repair_translations(list_translations.list_texts(_html_product_fields(run)), run.translations)
+
+
+def unique_products(spark: SparkSession, root: str) -> DataFrame:
+    """One record per real product of both shops."""
+    return reports.unique_products(Run(spark, root, "unique_products").outcomes)
+
+
+def extraction_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that captured product pages failed to give, per site and day."""
+    run = Run(spark, root, "extraction_gaps")
+    listed = run.links.select(F.col("href").alias("url")).where(F.col("url").isNotNull()).distinct()
+    captures = extract.page_fields(extract.capture_facts(run.table("page_captures"), only=listed))
+    return reports.extraction_gaps(captures)
+
+
 def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
     """Needed listing, product, gallery and image URLs whose capture is missing or an error page."""
     run = Run(spark, root, "refetch_queue")
