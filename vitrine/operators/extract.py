@@ -37,14 +37,14 @@ def capture_facts(page_captures: DataFrame, rules: PageRules = PageRules(), only
     )
 
 
-def current_page_facts(page_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
+def current_page_facts(page_captures: DataFrame, rules: PageRules = PageRules(), only: DataFrame | None = None) -> DataFrame:
     """One row per URL with the answers of its current capture.
 
     The current capture has the greatest ``fetched_at``, ties by greatest
-    ``capture_id``, whatever its status.
+    ``capture_id``, whatever its status. ``only`` is that of ``capture_facts``.
     """
     return latest_by_key(
-        capture_facts(page_captures, rules),
+        capture_facts(page_captures, rules, only),
         ["url"],
         order=("fetched_at", "capture_id"),
         values=["capture_id", "fetched_at", "status", "facts"],

@@ -83,10 +83,14 @@ def duplicate_articles(products: DataFrame, missing: str = "--") -> DataFrame:
     )
 
 
+def texts_col() -> Column:
+    """The texts a page sends to translation: title, subtitle and packed lists."""
+    return F.array(F.col("title"), F.col("subtitle"), pack_col(F.col("details")), pack_col(F.col("materials")))
+
+
 def source_texts(fields: DataFrame) -> DataFrame:
-    """The texts a page sends to translation (title, subtitle, packed lists), one row each, NULLs left out."""
-    texts = F.array(F.col("title"), F.col("subtitle"), pack_col(F.col("details")), pack_col(F.col("materials")))
-    return fields.select(F.explode(texts).alias("text")).where(F.col("text").isNotNull())
+    """The texts that pages send to translation, one row each, NULLs left out."""
+    return fields.select(F.explode(texts_col()).alias("text")).where(F.col("text").isNotNull())
 
 
 def translation_coverage(product_fields: DataFrame, translations: DataFrame, src: str = "en", dst: str = "ru") -> DataFrame:
@@ -96,8 +100,7 @@ def translation_coverage(product_fields: DataFrame, translations: DataFrame, src
         .select("text")
         .withColumn("_known", F.lit(True))
     )
-    texts = F.array(F.col("title"), F.col("subtitle"), pack_col(F.col("details")), pack_col(F.col("materials")))
-    needed = product_fields.select("category", "pos", F.explode(texts).alias("text")).where(F.col("text").isNotNull())
+    needed = product_fields.select("category", "pos", F.explode(texts_col()).alias("text")).where(F.col("text").isNotNull())
     answered = needed.join(known, "text", "left")
     per_category = answered.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_texts"), F.count_if(F.col("_known").isNotNull()).alias("n_translated")

@@ -67,7 +67,7 @@ def wanted_hits(responses: DataFrame, seeds: DataFrame) -> DataFrame:
     Each has its ``orig_pos`` in the response. Responses of categories without
     a seed are left out; unusable ones have NULL hits.
     """
-    read = responses.withColumn("hits", hits_col("body")).drop("body").join(seed_namespaces(seeds), "category")
+    read = responses.join(seed_namespaces(seeds), "category").withColumn("hits", hits_col("body")).drop("body")
     indexed = F.transform("hits", lambda hit, i: F.struct(i.alias("orig_pos"), hit.alias("hit")))
 
     def keep(x: Column) -> Column:

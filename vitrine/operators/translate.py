@@ -16,20 +16,27 @@ from vitrine.session import spread
 PACK_SEP = ",,,"
 
 
-def answered_captures(translation_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
-    """Every translator capture with its answer (NULL when the page has no result)."""
-    return spread(translation_captures).select(
+def answered_captures(translation_captures: DataFrame, rules: PageRules = PageRules(), only: DataFrame | None = None) -> DataFrame:
+    """Every translator capture with its answer (NULL when the page has no result).
+
+    ``only``: a table of ``text``; captures of other texts are neither parsed nor returned.
+    """
+    captures = spread(translation_captures)
+    if only is not None:
+        captures = captures.join(only, "text", "left_semi")
+    return captures.select(
         "capture_id", "src_lang", "dst_lang", "text", "fetched_at", answer_text_col("html", rules).alias("translated")
     )
 
 
-def build_translations(translation_captures: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
+def build_translations(translation_captures: DataFrame, rules: PageRules = PageRules(), only: DataFrame | None = None) -> DataFrame:
     """One answer per (src_lang, dst_lang, text): the newest capture that has a result.
 
     Blocked pages (no result) never hide an answer. The reduction pre-aggregates
-    per map task, so a text requested a great many times stays cheap.
+    per map task, so a text requested a great many times stays cheap. ``only`` is
+    that of ``answered_captures``.
     """
-    answered = answered_captures(translation_captures, rules).where(F.col("translated").isNotNull())
+    answered = answered_captures(translation_captures, rules, only).where(F.col("translated").isNotNull())
     return latest_by_key(
         answered, ["src_lang", "dst_lang", "text"], order=("fetched_at", "capture_id"), values=["translated"]
     )

@@ -442,10 +442,10 @@ def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
 def untranslated_texts(spark: SparkSession, root: str) -> DataFrame:
     """Source texts of HTML-shop products that no translation answers."""
     run = Run(spark, root, "untranslated_texts")
-    return reports.untranslated_texts(_html_product_fields(run), run.translations)
+    return reports.untranslated_texts(html_product_fields(run), run.translations)
 
 
-def _html_product_fields(run: Run) -> DataFrame:
+def html_product_fields(run: Run) -> DataFrame:
     """Source (untranslated) page fields of every HTML-shop product, with its category and pos."""
     products = run.html_run.outcomes.where(F.col("reason").isNull()).select("category", "pos", "href")
     fields = extract.page_fields(run.current_pages)
@@ -457,7 +457,7 @@ def _html_product_fields(run: Run) -> DataFrame:
 def translation_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per HTML category: products, texts sent to translation and texts the lookup answers."""
     run = Run(spark, root, "translation_coverage")
-    return reports.translation_coverage(_html_product_fields(run), run.translations)
+    return reports.translation_coverage(html_product_fields(run), run.translations)
 
 
 def shared_photos(spark: SparkSession, root: str) -> DataFrame:
@@ -468,13 +468,13 @@ def shared_photos(spark: SparkSession, root: str) -> DataFrame:
 def damaged_translations(spark: SparkSession, root: str) -> DataFrame:
     """Product lists whose translation has another number of items."""
     run = Run(spark, root, "damaged_translations")
-    return list_translations.damaged_translations(list_translations.list_texts(_html_product_fields(run)), run.translations)
+    return list_translations.damaged_translations(list_translations.list_texts(html_product_fields(run)), run.translations)
 
 
 def repair_translations(spark: SparkSession, root: str) -> DataFrame:
     """Untranslated and damaged product lists, rebuilt from the translations of their items."""
     run = Run(spark, root, "repair_translations")
-    return list_translations.repair_translations(list_translations.list_texts(_html_product_fields(run)), run.translations)
+    return list_translations.repair_translations(list_translations.list_texts(html_product_fields(run)), run.translations)
 
 
 def unique_products(spark: SparkSession, root: str) -> DataFrame:
