@@ -29,8 +29,9 @@ from vitrine.llm.sentence_pieces import SPACE, PieceVocabulary, model_bytes
 from vitrine.llm.word_arrays import slices, text_bytes
 from vitrine.session import ship_package, spread
 
-# Words that are encoded in one go.
+# Words that are encoded as one text, and such texts whose tokens are Python objects at a time.
 WORDS_AT_ONCE = 100
+TEXTS_AT_ONCE = 40
 # Ids fit into this many bits.
 ID_BITS = 31
 # First two bytes of spaces beyond ASCII (and of some visible characters, before which words are then not cut).
@@ -122,6 +123,19 @@ class Aligner:
         # All bytes of a character but the last have empty spans.
         return ids, token_ends(ends, spans[:, 1] > spans[:, 0], self.sizes[1][ids])
 
+    def tokens(self, which: int, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and ends of all tokens of the first (0) or second (1) tokenizer, which must decode to ``data``."""
+        ids, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in range(0, len(cuts) - 1, TEXTS_AT_ONCE):
+            own = cuts[k : k + TEXTS_AT_ONCE + 1]
+            part = data[own[0] : own[-1]]
+            found, until = (self.first_ends, self.second_ends)[which](part, own - own[0])
+            if b"".join(map(self.bytes_of[which].__getitem__, found.tolist())) != part.tobytes():
+                raise ValueError("a tokenizer changes texts in other ways than by space marks")
+            ids.append(found)
+            ends.append(until + own[0])
+        return np.concatenate(ids), np.concatenate(ends)
+
     def align_words(self, words: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """For each word its tokens of both, groups and links; its groups as text; and all links, as pairs of ids."""
         data, bounds = text_bytes(words)
@@ -130,10 +144,7 @@ class Aligner:
         single = np.concatenate([alone, [True]]) | np.concatenate([[True], alone])
         single[::WORDS_AT_ONCE] = True
         cuts = bounds[single]
-        (a, a_end), (b, b_end) = self.first_ends(data, cuts), self.second_ends(data, cuts)
-        for ids, table in zip((a, b), self.bytes_of):
-            if b"".join(map(table.__getitem__, ids.tolist())) != data.tobytes():
-                raise ValueError("a tokenizer changes texts in other ways than by space marks")
+        (a, a_end), (b, b_end) = self.tokens(0, data, cuts), self.tokens(1, data, cuts)
         a_start, b_start = np.concatenate([[0], a_end])[:-1], np.concatenate([[0], b_end])[:-1]
         from_b, to_b = np.searchsorted(b_end, a_start, "right"), np.searchsorted(b_start, a_end, "left")
         n_links = to_b - from_b
