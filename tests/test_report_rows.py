@@ -88,7 +88,7 @@ def search_responses(spark, *bodies):
 def test_json_values_keep_their_text(spark):
     body = '{"results": [{"hits": [{"title": 1.0, "subtitle": {"b": 1e2, "a": 2}, "style_ref": "S", "color": "red"}, {"title": null}]}]}'
     first, second = search.explode_search_hits(search_responses(spark, body)).orderBy("pos").collect()
-    assert (first.title, first.subtitle, first.style_ref, first.color_code) == ("1.0", '{"b":100.0,"a":2}', "S", None)
+    assert (first.title, first.subtitle, first.style_ref, first.color_code) == ("1.0", '{"b": 1e2, "a": 2}', "S", None)
     assert (second.title, second.title_absent, second.subtitle_absent) == (None, False, True)
 
 
