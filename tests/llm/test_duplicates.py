@@ -77,6 +77,37 @@ def test_short_texts_with_a_shared_opening_link_with_all_their_copies(spark, tmp
     assert {r.doc_id: r.component_id for r in link_similar(docs, str(tmp_path / "f")).collect()} == component
 
 
+def test_many_versions_of_a_text_are_compared_few_times(spark, tmp_path):
+    # Versions of one text with four of its 300 words changed are not similar enough; a few have a near copy.
+    rng, original, rows = random.Random(3), [f"w{k}" for k in range(300)], []
+    for i in range(120):
+        words, changes = (rows[-1][1].split(), 1) if i % 40 == 39 else (list(original), 4)
+        for k in range(changes):
+            words[rng.randrange(300)] = f"v{i}x{k}"
+        rows.append((i, " ".join(words)))
+    docs, folder = spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "f")
+    sets = [{tuple(text.split()[k : k + 4]) for k in range(297)} for _, text in rows]
+    component = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert {r.doc_id: r.component_id for r in link_similar(docs, folder).collect()} == dict(enumerate(component))
+    compared = sum(spark.read.parquet(f"{folder}/verified-{n}/pairs").count() for n in (1, 2))
+    assert compared < 5 * len(rows)
+
+
+def test_sketches_never_differ_in_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    for n, other_n, common in ((40, 45, 30), (300, 260, 250), (1000, 1000, 1000), (500, 70, 60)):
+        values = rng.integers(0, 1 << 63, n + other_n - common, dtype=np.uint64)
+        one, other = values[:n], values[n - common :]
+        sketches = shingle_join.set_sketches(np.concatenate([one, other]), np.array([0, n, n + other_n])).to_pylist()
+        differ = n + other_n - 2 * common
+        assert (differ > 0) <= shingle_join.sketch_difference(*sketches) <= differ
+
+
 def lines_left(texts):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     held = defaultdict(set)

@@ -5,14 +5,15 @@ in any order that holds for all sets. The order here puts shingles that many
 documents hold last, so the first ones are rare. Documents with the same number
 of shingles and the same first ones form a group, and groups are compared:
 
-1. Every group meets the best placed group of each shared first shingle; pairs
-   that sizes and places rule out are left out, the others are expanded to
-   their members and verified on the texts.
+1. Every member meets the smallest member of its own group and that of the best
+   placed group of each shared first shingle.
 2. Groups with a member that is not yet connected to that best group meet all
-   others of the shingle, unless all members of both are connected. Of these
-   groups, members not yet connected to each other are verified. After that no
-   pair of documents that could be similar is left unverified, except inside a
-   component.
+   others of the shingle, unless all members of both are connected. Pairs that
+   share too few of their first shingles are left out, and so are members that
+   are connected by now. After that no pair of documents that could be similar
+   is left unverified, except inside a component.
+
+Before texts are compared, short sketches of the two sets tell most pairs apart.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _COUNTERS = 1 << 20
 _CHUNKS = 16
 # Bits of a shingle below its level.
 _LEVEL_AT = 58
+_MIN_SKETCH_BITS = 64
 
 
 def shingle_sets(texts: pa.Array, length: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +83,40 @@ def shingle_counts(docs: DataFrame, length: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(zlib.decompress(bytes(row.counts)), "<i8") for row in rows]) if rows else np.zeros(_COUNTERS, np.int64)
 
 
+def set_sketches(found: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of two to four bits a shingle.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    The number of bits is a power of two, so a sketch folds to the size of a smaller one.
+    """
+    n = np.diff(bounds)
+    sizes = np.maximum(_MIN_SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(2 * n, 1))).astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    at = (mix(found) & np.repeat(sizes - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(starts[:-1], n)
+    packed = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8), bitorder="little")
+    offsets = pa.py_buffer((starts // 8).astype(np.int32).tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, offsets, pa.py_buffer(packed.tobytes())])
+
+
+def sketch_difference(one: bytes, other: bytes) -> int:
+    """In how many shingles, at least, the sets of two sketches differ."""
+    size = 8 * min(len(one), len(other))
+    folded = []
+    for sketch in (one, other):
+        bits, width = int.from_bytes(sketch, "little"), 8 * len(sketch)
+        while width > size:
+            width //= 2
+            bits = (bits >> width) ^ (bits & ((1 << width) - 1))
+        folded.append(bits)
+    return (folded[0] ^ folded[1]).bit_count()
+
+
 def first_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set and its ``first`` shingles in the common order."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` and a ``sketch`` of the set and its ``first`` shingles in the common order."""
     counts = shingle_counts(docs, length)
-    usual = 4 * max(1.0, counts.mean())
-    levels = docs.sparkSession.sparkContext.broadcast(np.log2(counts / usual + 1).astype(np.uint64))
+    # What a counter holds beyond the usual, in units well above chance, is due to frequent shingles.
+    usual = max(1.0, float(np.median(counts)))
+    levels = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts - usual, 0) / (4 * usual**0.5) + 1).astype(np.uint64))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -97,33 +128,47 @@ def first_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
             chosen = np.arange(len(found)) - np.repeat(bounds[:-1], n) < np.repeat(n_first, n)
             first = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_first)]), pa.int32()), pa.array(found[chosen].view(np.int64)))
             digests = pa.array([row.tobytes() for row in digest], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), digests, first], ["doc_id", "n_shingles", "digest", "first"])
+            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), digests, set_sketches(found, bounds), first]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "sketch", "first"])
+
+    return docs.mapInArrow(choose, "doc_id long, n_shingles long, digest binary, sketch binary, first array<long>")
+
 
-    return docs.mapInArrow(choose, "doc_id long, n_shingles long, digest binary, first array<long>")
+def _may_share(common: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``other_n`` shingles can be similar with at most ``common`` ones in common."""
+    return (100 + percent) * common >= percent * (F.col("n") + F.col("other_n"))
 
 
 def _may_link(percent: int) -> Column:
     """Whether two sets can be similar whose first common shingle has the places ``at`` and ``other_at``."""
-    common = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
-    return (100 + percent) * common >= percent * (F.col("n") + F.col("other_n"))
+    return _may_share(F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")), percent)
 
 
-def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of groups whose first shingles have enough in common.
+def _close(shared: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups whose first shingles have enough in common; ``shared`` has a row for each common one.
 
     Up to where the first shingles of one set end, those of the other are known
     too, so what they do not share there is missing in one of the sets.
     """
-    pairs = pairs.distinct()
-    ids = pairs.select(F.explode(F.array("group", "other")).alias("doc_id")).distinct()
-    known = sets.join(small_side(ids, 32), "doc_id", "left_semi")
-    one = known.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), "first")
-    other = known.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("first").alias("other_first"))
-    ends_first = F.element_at("first", -1) <= F.element_at("other_first", -1)
-    rest = F.when(ends_first, F.col("n") - F.size("first")).otherwise(F.col("other_n") - F.size("other_first"))
-    common = rest + F.size(F.array_intersect("first", "other_first"))
-    joined = pairs.join(one, "group").join(other, "other")
-    return joined.where((100 + percent) * common >= percent * (F.col("n") + F.col("other_n"))).select("group", "other")
+    pairs = shared.groupBy("group", "n", "other", "other_n").agg(F.count(F.lit(1)).alias("common"))
+    ends = heads.select("group", "n", F.size("first").alias("n_first"), F.element_at("first", -1).alias("last")).distinct()
+    joined = pairs.join(ends, ["group", "n"]).join(ends.toDF("other", "other_n", "other_n_first", "other_last"), ["other", "other_n"])
+    rest = F.when(F.col("last") <= F.col("other_last"), F.col("n") - F.col("n_first")).otherwise(F.col("other_n") - F.col("other_n_first"))
+    return joined.where(_may_share(F.col("common") + rest, percent)).select("group", "other")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) of document ids whose sketches do not rule out that they are similar."""
+
+    @F.arrow_udf("long")
+    def difference(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array([sketch_difference(one.as_py(), other.as_py()) for one, other in zip(ours, theirs)], pa.int64())
+
+    one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "sketch")
+    other = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("other_n"), F.col("sketch").alias("other_sketch"))
+    joined = small_side(pairs, 32).join(one, "a").join(other, "b").where(_may_share(F.least("n", "other_n"), percent))
+    common = (F.col("n") + F.col("other_n") - difference("sketch", "other_sketch")) / 2
+    return joined.where(_may_share(common, percent)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
@@ -181,26 +226,22 @@ def link_similar(
     distinct.join(heads, ["n_shingles", "prefix"]).select("group", F.col("node").alias("doc_id")).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     heads = named.join(small_side(members.select(F.col("group").alias("doc_id")).distinct(), 32), "doc_id", "left_semi")
-    placed = heads.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
+    heads = heads.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), "first")
+    placed = heads.select("group", "n", F.posexplode("first").alias("at", "shingle"))
 
     best = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("at", "n", "group")).alias("best")).where("held > 1")
     shared = placed.join(best.select("shingle", "best"), "shingle")
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    def expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
-        """Pairs of members in different components, for pairs of groups ``group`` and ``other``."""
-        ours = members.select("group", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-        theirs = members.select(F.col("group").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-        pairs = pairs.distinct().join(ours, "group").join(theirs, "other")
-        return pairs.where("of_a != of_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
     with_best = shared.where("group != best.group").selectExpr("group", "n", "at", "best.group AS other", "best.n AS other_n", "best.at AS other_at")
-    several = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
-    near_best = _close(with_best.where(_may_link(percent)).select("group", "other"), named, percent)
-    candidates = expand(near_best.unionByName(several), members.withColumn("component", F.col("doc_id")))
+    near_best = with_best.where(_may_link(percent)).select("group", "other").distinct()
+    near_best = near_best.join(members, "group").select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
+    to_heads = near_best.unionByName(members.select(F.col("doc_id").alias("a"), F.col("group").alias("b"))).where("a != b")
+    to_heads.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(f"{folder}/to_heads")
+    candidates = _alike(spark.read.parquet(f"{folder}/to_heads"), named, percent)
     _verified(candidates, texts, length, percent, f"{folder}/verified-1").write.parquet(f"{folder}/links-1")
-    links, tried = spark.read.parquet(f"{folder}/links-1"), spark.read.parquet(f"{folder}/verified-1/pairs")
+    links = spark.read.parquet(f"{folder}/links-1")
     found = connected_components(links, f"{folder}/components-1")
 
     # The members of a group may be in several components; the lowest and the highest say whether they are.
@@ -210,12 +251,24 @@ def link_similar(
     spans = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     of_best = spans.select(F.col("group").alias("best_group"), F.col("low").alias("best_low"))
     held = shared.withColumn("best_group", F.col("best.group")).join(spans, "group").join(of_best, "best_group")
-    apart = held.where("low != best_low or high != best_low").select("shingle", "group", "n", "at", "low", "high")
-    others = held.selectExpr("shingle", "group AS other", "n AS other_n", "at AS other_at", "low AS other_low", "high AS other_high")
+    held = held.select("shingle", "group", "n", "low", "high", F.expr("low != best_low or high != best_low").alias("apart"))
+    others = held.toDF("shingle", "other", "other_n", "other_low", "other_high", "other_apart")
     connected = F.least("low", "other_low") == F.greatest("high", "other_high")
-    left = apart.join(others, "shingle").where((F.col("group") != F.col("other")) & ~connected & _may_link(percent))
-    left.select(F.greatest("group", "other").alias("group"), F.least("group", "other").alias("other")).distinct().write.parquet(f"{folder}/left")
-    left = expand(_close(spark.read.parquet(f"{folder}/left"), named, percent), labelled).join(tried, ["a", "b"], "left_anti")
+    once = ~F.col("other_apart") | (F.col("group") > F.col("other"))
+    met = held.where("apart").join(others, "shingle").where((F.col("group") != F.col("other")) & once & ~connected)
+    # A pair may come either way round from each of its shingles.
+    sides = F.struct("group", "n"), F.struct(F.col("other").alias("group"), F.col("other_n").alias("n"))
+    met = met.where(_may_share(F.least("n", "other_n"), percent)).select(F.greatest(*sides).alias("one"), F.least(*sides).alias("two"))
+    met = met.selectExpr("one.group", "one.n", "two.group AS other", "two.n AS other_n")
+    _close(met, heads, percent).write.parquet(f"{folder}/left")
+
+    split = spans.where("low != high").select("group", F.col("group").alias("other"))
+    ours = labelled.select("group", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+    theirs = labelled.select(F.col("group").alias("other"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+    left = spark.read.parquet(f"{folder}/left").unionByName(split).distinct().join(ours, "group").join(theirs, "other").where("of_a != of_b")
+    left = left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    left.join(spark.read.parquet(f"{folder}/to_heads"), ["a", "b"], "left_anti").write.parquet(f"{folder}/left_members")
+    left = _alike(spark.read.parquet(f"{folder}/left_members"), named, percent)
     more = _verified(left, texts, length, percent, f"{folder}/verified-2")
     more.write.parquet(f"{folder}/links-2")
     every = connected_components(links.unionByName(spark.read.parquet(f"{folder}/links-2")), f"{folder}/components-2")
