@@ -1,3 +1,6 @@
+import tracemalloc
+
+from vitrine.functions import html_tree
 from vitrine.functions.page_rules import PageRules, Step, page_facts
 
 # Made-up product page in the shop's layout, indented.
@@ -58,3 +61,23 @@ def test_translator_result():
 def test_rules_are_parameters():
     rules = PageRules(title=Step("h2", cls="main-title"))
     assert page_facts(PAGE, rules)["title"] == "decoy"
+
+
+def test_long_pages_are_read_in_parts_with_the_same_answers(monkeypatch):
+    thumbnails = "".join(f'<div><a class="product-thumbnail" href="/{k}"><b>Item<p>{k}</b></a><img itemprop="image" src="{k}.jpg"></div>' for k in range(50))
+    page = f"<body><template><div><i>x</div></template>{thumbnails}{PAGE}<ul><li>{thumbnails}</ul><div>{thumbnails}<div class='result-container'>a<b>b"
+    whole = page_facts(page)
+    assert len(whole["links"]) == 150 and whole["answer"] == "ab"
+    for held in (1, 2, 7, 40):
+        monkeypatch.setattr(html_tree, "HELD_ELEMENTS", held)
+        assert page_facts(page) == whole
+
+
+def test_a_long_listing_is_not_held_as_a_tree():
+    page = "<body>" + '<div class="item"><a class="product-thumbnail" href="/p"><span>Item</span><em>new</em></a></div>\n' * 40000
+    tracemalloc.start()
+    try:
+        assert len(page_facts(page)["links"]) == 40000
+        assert tracemalloc.get_traced_memory()[1] < 5 * len(page)
+    finally:
+        tracemalloc.stop()
