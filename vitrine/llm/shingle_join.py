@@ -41,6 +41,8 @@ _CHUNKS = 16
 # Bits of a shingle below its level.
 _LEVEL_AT = 58
 _MIN_SKETCH_BITS = 64
+# Bytes of text whose shingles are held at once; arrays of them take over twenty times as much.
+_HELD_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, length: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ def shingle_sets(texts: pa.Array, length: int, levels: np.ndarray | None = None)
     words = find_words(texts, lower_ascii=True)
     found, bounds = shingles(words, words.hashes(), length)
     if levels is not None:
-        found = levels[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)] << np.uint64(_LEVEL_AT) | found >> np.uint64(64 - _LEVEL_AT)
+        found = levels[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(_LEVEL_AT) | found >> np.uint64(64 - _LEVEL_AT)
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         found[begin:end].sort()
     new = np.ones(len(found), bool)
@@ -66,7 +68,7 @@ def shingle_counts(docs: DataFrame, length: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_HELD_BYTES):
             words = find_words(batch.column("text"), lower_ascii=True)
             found, _ = shingles(words, words.hashes(), length)
             total += np.bincount((found & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
@@ -116,10 +118,10 @@ def first_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
     counts = shingle_counts(docs, length)
     # What a counter holds beyond the usual, in units well above chance, is due to frequent shingles.
     usual = max(1.0, float(np.median(counts)))
-    levels = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts - usual, 0) / (4 * usual**0.5) + 1).astype(np.uint64))
+    levels = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts - usual, 0) / (4 * usual**0.5) + 1).astype(np.uint8))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_HELD_BYTES):
             found, bounds = shingle_sets(batch.column("text"), length, levels.value)
             n = np.diff(bounds)
             sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]) for x in (mix(found), mix(~found))]
@@ -227,7 +229,8 @@ def link_similar(
     members = spark.read.parquet(f"{folder}/members")
     heads = named.join(small_side(members.select(F.col("group").alias("doc_id")).distinct(), 32), "doc_id", "left_semi")
     heads = heads.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("n"), "first")
-    placed = heads.select("group", "n", F.posexplode("first").alias("at", "shingle"))
+    # Dealt by shingle once, for the best group of each and for all of them.
+    placed = heads.select("group", "n", F.posexplode("first").alias("at", "shingle")).repartition("shingle")
 
     best = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min(F.struct("at", "n", "group")).alias("best")).where("held > 1")
     shared = placed.join(best.select("shingle", "best"), "shingle")
