@@ -1,3 +1,6 @@
+import re
+
+from vitrine.functions import html_tree
 from vitrine.functions.html_tree import Comment, Element, iter_elements, parse_html
 
 
@@ -101,3 +104,18 @@ def test_title_and_textarea_hold_text():
     root = parse_html("<title>a <b>&amp; b</title><textarea><p>&lt;x</textarea><p>y</p>")
     assert find(root, "title")[0].text() == "a <b>& b" and find(root, "textarea")[0].text() == "<p><x"
     assert [p.text() for p in find(root, "p")] == ["y"]
+
+
+def test_ordinary_tags_are_read_together_with_the_same_tree(monkeypatch):
+    def nodes(root):
+        return [(e.tag, e.attrs, e.position, [c if isinstance(c, str) else c.tag for c in e.children]) for e in iter_elements(root)]
+
+    page = """<DIV Class="a>b" class='c' id=''>x<p>one<p title="1 &lt; 2">two</p></p>&amp;<ul><li>a<li>b<br></ul><svg><title>t</title></svg>
+    <title>a &amp; <b></title><img src='/1.jpg' hidden><script>"<p>"</script><h1>h</h2></DIV>tail"""
+    one_call = []
+    monkeypatch.setattr(html_tree.HTMLParser, "parse_starttag", lambda self, i, read=html_tree.HTMLParser.parse_starttag: one_call.append(i) or read(self, i))
+    together = nodes(parse_html(page))
+    n_single = len(one_call)
+    monkeypatch.setattr(html_tree, "ORDINARY_TAG", re.compile("(?!)"))
+    assert nodes(parse_html(page)) == together
+    assert n_single < (len(one_call) - n_single) / 2
