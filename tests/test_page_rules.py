@@ -1,6 +1,9 @@
+import gc
 import tracemalloc
 
-from vitrine.functions import html_tree
+import pyarrow as pa
+
+from vitrine.functions import html_tree, page_udfs
 from vitrine.functions.page_rules import PageRules, Step, page_facts
 
 # Made-up product page in the shop's layout, indented.
@@ -81,3 +84,30 @@ def test_a_long_listing_is_not_held_as_a_tree():
         assert tracemalloc.get_traced_memory()[1] < 5 * len(page)
     finally:
         tracemalloc.stop()
+
+
+def test_pages_read_in_pieces_give_the_same_answers(monkeypatch):
+    links = "".join(f'<a class="product-thumbnail" href="/é{k}?a=1&amp;b=2">{k} &amp; ж</a>\r\n' for k in range(30)) + '<a class="product-thumbnail">'
+    pages = [PAGE, None, "", links, PAGE + links, "no markup ж"]
+    whole = [page_facts(page) for page in pages]
+    for size in (1, 7, 100):
+        monkeypatch.setattr(page_udfs, "PIECE_BYTES", size)
+        monkeypatch.setattr(page_udfs, "HELD_LINKS", size)
+        assert page_udfs.pages_facts(pa.array(pages)).to_pylist() == whole
+        assert page_udfs.pages_facts(pa.array(pages)[3:5]).to_pylist() == whole[3:5]
+
+
+def test_a_long_listing_takes_little_memory_beside_its_markup(monkeypatch):
+    monkeypatch.setattr(page_udfs, "PIECE_BYTES", 1 << 16)
+    monkeypatch.setattr(page_udfs, "HELD_LINKS", 1000)
+    monkeypatch.setattr(html_tree, "HELD_ELEMENTS", 500)
+    page_udfs.pages_facts(pa.array(["<p>"]))  # what is loaded on first use does not count
+    pages = pa.array(["<body>" + '<div class="item"><a class="product-thumbnail" href="/p"><span>Item</span><em>new</em></a></div>\n' * 20000])
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert len(page_udfs.pages_facts(pages)[0]["links"]) == 20000
+        assert tracemalloc.get_traced_memory()[1] < pages.nbytes
+    finally:
+        tracemalloc.stop()
+        gc.enable()
