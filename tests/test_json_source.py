@@ -1,7 +1,9 @@
 import json
+import tracemalloc
 
 from pyspark.sql import functions as F
 
+from vitrine.functions import json_text
 from vitrine.operators.details import clean_size_col, parse_detail_responses
 from vitrine.operators.search import explode_search_hits, facet_counts, listed_hits, listed_skus
 from vitrine.plans.json_shop import article_keys
@@ -115,3 +117,26 @@ def test_values_stay_as_written(spark):
     assert [tuple(r) for r in facet_counts(search, seeds).collect()] == [("bags", "[ 1,2 ]", 1)]
     skus = listed_skus(listed_hits(search, seeds)).orderBy("pos", "sku_pos").collect()
     assert [tuple(r)[1:] for r in skus] == [(0, 0, "1.0_0.10", "12.50", "XL "), (0, 1, "1.0_0.10", None, None), (0, 2, "1.0_0.10", None, None), (0, 3, "1.0_0.10", None, "true")]
+
+
+def test_a_long_response_is_decoded_once_and_packed_while_it_is_read(monkeypatch):
+    monkeypatch.setattr(json_text, "HELD_HITS", 1000)
+    hit = '{"style_ref": "S", "title": "Сумка", "color": {"code": "C", "group": "G"}, "namespaces": ["n"], "type": "PRODUCT"}'
+    body = '{"results": [{"hits": [' + ", ".join([hit] * 20000) + '], "page": 0}]}'
+    pieces = [body[i : i + 50_000] for i in range(0, len(body), 50_000)]
+    json_text.read_hits(pieces[:1])  # what is loaded on first use does not count
+    tracemalloc.start()
+    try:
+        assert len(json_text.read_hits(pieces)) == 20000
+        assert tracemalloc.get_traced_memory()[1] < len(body)
+    finally:
+        tracemalloc.stop()
+
+
+def test_pieces_and_broken_bodies():
+    body = '{"results": [{"hits": [{"style_ref": 10.50, "title": "é\\u0041"}, {}], "hits": [{"style_ref": 12.50}]}, 7], "page": 12} '
+    for size in (1, 3, 1000):
+        hits = json_text.read_hits(body[i : i + size] for i in range(0, len(body), size))
+        assert [hit["style_ref"] for hit in hits.to_pylist()] == ["12.50"]
+        for broken in (body + "1", body[:-3], body.replace("7]", "7,]"), body.replace("{}", "{1}")):
+            assert json_text.read_hits(broken[i : i + size] for i in range(0, len(broken), size)) is None
