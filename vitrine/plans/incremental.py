@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import details, extract, reports, translate
-from vitrine.plans.json_shop import GALLERY_BASE_URL, article_keys
+from vitrine.plans.json_shop import GALLERY_BASE_URL
 from vitrine.plans.runs import Run, html_product_fields
 from vitrine.sources.product_tables import read_product_table, replace_categories, write_products
 
@@ -31,8 +31,7 @@ def seed_category_col() -> Column:
 
 def gallery_urls(run: Run) -> DataFrame:
     """Gallery pages that each JSON category's details name: ``category``, ``url``."""
-    keyed = article_keys(run.table("search_responses"), run.table("seeds"))
-    found = details.join_details(keyed, details.parse_detail_responses(run.table("detail_responses"))).where("url IS NOT NULL")
+    found = details.join_details(run.keyed_hits, details.parse_detail_responses(run.table("detail_responses"))).where("url IS NOT NULL")
     urls = F.array(F.concat(F.lit(GALLERY_BASE_URL), "url"), F.concat(F.lit(GALLERY_BASE_URL + "/"), "code"))
     return found.select("category", F.explode(urls).alias("url")).where("url IS NOT NULL").distinct()
 
@@ -41,13 +40,12 @@ def category_keys(run: Run) -> DataFrame:
     """Every key that each category of the run depends on: ``source``, ``category``, ``kind``, ``key``."""
     seeds = run.table("seeds")
     texts = F.explode(reports.texts_col())
-    hits = article_keys(run.table("search_responses"), seeds)
     parts = [
         seeds.where("source = 'html'").select(F.lit("html"), seed_category_col(), F.lit("listing"), "url"),
         run.links.select(F.lit("html"), "category", F.lit("page"), "href"),
         html_product_fields(run).select(F.lit("html"), "category", F.lit("text"), texts),
         seeds.where("source = 'json'").select(F.lit("json"), "category", F.lit("search"), F.col("category").alias("key")),
-        hits.select(F.lit("json"), "category", F.lit("detail"), "article"),
+        run.keyed_hits.select(F.lit("json"), "category", F.lit("detail"), "article"),
         gallery_urls(run).select(F.lit("json"), "category", F.lit("gallery"), "url"),
     ]
     keys = parts[0].toDF("source", "category", "kind", "key")

@@ -202,7 +202,8 @@ def maintain_json_shop(
         search = _responses_of(state, "search", "category")
         details = _responses_of(state, "detail", "article")
         pages = current_pages_of(state)
-        keyed = join_details(article_keys(search, seeds), parse_detail_responses(details))
+        hits = article_keys(search, seeds).persist()
+        keyed = join_details(hits, parse_detail_responses(details))
         changed_urls = _keys(batch, "page", "url")
         by_search = _keys(batch, "search", "category")
         by_detail = keyed.join(_keys(batch, "detail", "article"), "article", "left_semi").select("category")
@@ -213,9 +214,10 @@ def maintain_json_shop(
         by_page = gallery.join(changed_urls, "url", "left_semi").select("category")
         affected = _union(by_search, by_detail, by_page).distinct()
         collected = seed_categories(seeds).where(F.col("source") == "json").join(affected, "category", "left_semi")
-        chosen = search.join(affected, "category", "left_semi")
-        outcomes = collect_json_source(seeds, chosen, details, pages, base_url).outcomes
+        chosen = hits.join(affected, "category", "left_semi")
+        outcomes = collect_json_source(chosen, details, pages, base_url).outcomes
         _write_outcomes(outcomes, collected.select("source", "category"), table)
+        hits.unpersist()
 
     events = _union(search_events(spark, search_in), detail_events(spark, details_in), page_events(spark, pages_in))
     return _run(events, log, checkpoint, on_batch, compact_every)
