@@ -111,3 +111,34 @@ def test_a_long_listing_takes_little_memory_beside_its_markup(monkeypatch):
     finally:
         tracemalloc.stop()
         gc.enable()
+
+
+def test_pages_that_reach_python_in_parts_give_the_same_answers(spark, monkeypatch):
+    links = "".join(f'<a class="product-thumbnail" href="/é{k}">ж{k}</a>' for k in range(30))
+    pages = [PAGE, None, "", links, links, PAGE + links, "no markup ж", links]
+    expected = [page_facts(page) for page in pages]
+    table = spark.createDataFrame(list(enumerate(pages)), "id long, html string").coalesce(1)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    try:
+        for size, rows in ((100, 3), (1001, 1), (1 << 20, 5)):
+            monkeypatch.setattr(page_udfs, "PART_BYTES", size)
+            spark.conf.set(batch_rows, rows)
+            found = page_udfs.with_page_facts(table).orderBy("id").collect()
+            assert [row.facts.asDict(recursive=True) for row in found] == expected
+    finally:
+        spark.conf.set(batch_rows, before)
+
+
+def test_parts_of_a_long_page_are_let_go_once_they_are_read():
+    part = b'<a class="product-thumbnail" href="/p">Item</a>' + b"<p>" + b"x" * (1 << 20)
+    alive = []
+
+    def batches():
+        for k in range(20):
+            alive.append(pa.total_allocated_bytes())
+            yield pa.RecordBatch.from_pydict({"id": [1], "part": pa.array([part], pa.binary()), "more": [k < 19]})
+
+    (answers,) = page_udfs.parts_facts(batches())
+    assert len(answers["facts"][0]["links"]) == 20
+    assert max(alive) - alive[0] < 5 * len(part)
