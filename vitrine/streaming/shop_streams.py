@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.page_udfs import FACTS_TYPE, answer_text_col, page_facts_col
+from vitrine.functions.page_udfs import FACTS_TYPE, answer_text_col, with_page_facts
 from vitrine.operators.chunks import seed_categories
 from vitrine.operators.details import join_details, parse_detail_responses
 from vitrine.operators.extract import category_from_url_col, listing_links, page_fields
@@ -62,7 +62,7 @@ def _event(df: DataFrame, kind: str, key: str, **given) -> DataFrame:
 
 def page_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     pages = capture_stream(spark, PAGE_CAPTURES, folder, files_per_batch)
-    return _event(pages, "page", "url", status=F.col("status"), facts=page_facts_col("html"))
+    return _event(with_page_facts(pages), "page", "url", status=F.col("status"), facts=F.col("facts"))
 
 
 def text_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -102,12 +102,13 @@ def _responses_of(state: DataFrame, kind: str, key: str) -> DataFrame:
 
 def _write_outcomes(outcomes: DataFrame, affected: DataFrame, table: str) -> None:
     """Replace the affected categories' partitions; a category without rows gets a marker row."""
-    rows = outcomes.select(*PRODUCT_COLUMNS, "key", "reason")
+    rows = outcomes.select(*PRODUCT_COLUMNS, "key", "reason").persist()  # else collected once more for the markers
     present = rows.select("source", "category").distinct()
     gone = affected.join(present, affected["category"].eqNullSafe(present["category"]), "left_anti")
     nulls = {c: F.lit(None).cast(rows.schema[c].dataType) for c in rows.columns if c not in ("source", "category")}
     markers = gone.select("source", "category", *[v.alias(k) for k, v in nulls.items()]).select(*rows.columns)
     replace_categories(rows.unionByName(markers), table)
+    rows.unpersist()
 
 
 def read_outcomes(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
@@ -175,10 +176,11 @@ def maintain_html_shop(
         )
         hit_urls = page_texts.join(changed_texts, "text", "left_semi").select("url").distinct()
         by_text = listed.join(hit_urls, listed["href"] == hit_urls["url"], "left_semi").select("category")
-        affected = _union(by_listing, by_page, by_text).distinct().withColumn("source", F.lit("html"))
+        affected = _union(by_listing, by_page, by_text).distinct().withColumn("source", F.lit("html")).persist()
         chosen = html_seeds.join(affected, html_seeds["_category"].eqNullSafe(affected["category"]), "left_semi").drop("_category")
         outcomes = collect_html_source(chosen, pages, translations).outcomes
         _write_outcomes(outcomes, affected.select("source", "category"), table)
+        affected.unpersist()
 
     events = _union(page_events(spark, pages_in), text_events(spark, texts_in))
     return _run(events, log, checkpoint, on_batch, compact_every)
@@ -212,11 +214,12 @@ def maintain_json_shop(
             F.explode(F.array(F.concat(F.lit(base_url), F.col("url")), F.concat(F.lit(base_url), F.lit("/"), F.col("code")))).alias("url"),
         )
         by_page = gallery.join(changed_urls, "url", "left_semi").select("category")
-        affected = _union(by_search, by_detail, by_page).distinct()
+        affected = _union(by_search, by_detail, by_page).distinct().persist()
         collected = seed_categories(seeds).where(F.col("source") == "json").join(affected, "category", "left_semi")
         chosen = hits.join(affected, "category", "left_semi")
         outcomes = collect_json_source(chosen, details, pages, base_url).outcomes
         _write_outcomes(outcomes, collected.select("source", "category"), table)
+        affected.unpersist()
         hits.unpersist()
 
     events = _union(search_events(spark, search_in), detail_events(spark, details_in), page_events(spark, pages_in))
