@@ -7,9 +7,9 @@ import pytest
 from pyarrow import fs
 
 from tests.llm.corpus import documents, ids_and_texts, invented_texts
-from vitrine.llm import token_files
+from vitrine.llm import piece_codec, token_files
 from vitrine.llm.piece_codec import encode_documents
-from vitrine.llm.sentence_pieces import default_model
+from vitrine.llm.sentence_pieces import default_model, model_bytes
 from vitrine.llm.token_counts import count_tokens
 
 TEXTS = invented_texts()
@@ -36,6 +36,16 @@ def test_ids_equal_the_library_and_decode(spark, library):
         assert got[i].ids == ids and got[i].decoded == library.decode(ids)
 
 
+def test_new_words_are_joined_together(library, monkeypatch):
+    # Made-up words: long ones, ones with rare characters, and ones that no piece holds.
+    words = ["the", "x" * 200, "漢字𝄞", "inter-national,", "\x00é\u0301", "a", "aaaaaaa", "nation\nal", "ﬁ…", "straße" * 20]
+    joined_alone = []
+    monkeypatch.setattr(piece_codec, "join_symbols", lambda part, costs, join=piece_codec.join_symbols: joined_alone.append(part) or join(part, costs))
+    ids = piece_codec.PieceCodec(model_bytes(default_model())).words_ids(words)
+    assert [np.frombuffer(own, "<i4").tolist() for own in ids] == library.encode(words)
+    assert all(len(part) > piece_codec.LONG_PART for part in joined_alone)
+
+
 def test_token_files_give_back_single_documents(spark, tmp_path):
     from tokenizers import Tokenizer
 

@@ -1,7 +1,8 @@
 """Encoding texts into SentencePiece ids and back, checked against the sentencepiece library.
 
-Symbols that stand side by side and form a piece wait in an agenda ordered by
-score; the best pair is joined, and its new neighbours join the agenda. Words
+Symbols that stand side by side and form a piece are joined, the best-scored
+pair of a word first. New words are joined together, one pair of each word at a
+time; in long parts the pairs wait in an agenda ordered by score instead. Words
 repeat a lot, so each Python worker remembers the ids of the words it has seen;
 every word is compared with the library's own answer before it is first used.
 """
@@ -22,8 +23,16 @@ from vitrine.llm.sentence_pieces import SPACE, PieceVocabulary, model_bytes
 from vitrine.llm.word_arrays import slices
 from vitrine.session import ship_package, spread
 
-# Characters of the words and parts whose ids a Python worker remembers; beyond that, and when a task ends, all are forgotten.
-REMEMBERED = 2_000_000
+# Characters of the words whose ids a Python worker remembers; beyond that, and when a task ends, all are forgotten.
+REMEMBERED = 1_000_000
+# Bytes of text encoded at once.
+TEXT_AT_ONCE = 1 << 19
+# New words joined at once.
+WORDS_AT_ONCE = 8192
+# Parts of words with more characters are joined one by one.
+LONG_PART = 48
+
+_NO_PAIR = np.int64((1 << 63) - 1)
 
 
 class PieceMismatch(ValueError):
@@ -54,6 +63,71 @@ def join_symbols(text: str, costs: dict[str, float]) -> list[str]:
     return [symbol for symbol in symbols if symbol]
 
 
+class PairTable:
+    """Which two neighbouring symbols form a piece, for many words at once. Symbols are piece ids, -1 where there is none."""
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        ids, scores = vocabulary.ids, vocabulary.scores
+        order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        pairs = sorted(
+            ((ids[piece[:k]] << 32) + ids[piece[k:]], order[scores[piece]], i)
+            for piece, i in ids.items()
+            for k in range(1, len(piece))
+            if piece[:k] in ids and piece[k:] in ids
+        )
+        self.pairs, self.ranks, self.joined = np.array([*pairs, (_NO_PAIR, 0, 0)], np.int64).T.copy()
+        self.characters = np.full(max(ord(piece) for piece in ids if len(piece) == 1) + 2, -1, np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        self.neighbours = np.array(sorted((ord(a) << 32) + ord(b) for a, b in vocabulary.neighbours) + [_NO_PAIR], np.int64)
+
+    def symbols(self, codes: np.ndarray) -> np.ndarray:
+        return self.characters[np.minimum(codes, len(self.characters) - 1)]
+
+    def are_neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether some piece holds the two characters side by side."""
+        pair = (left << 32) + right
+        return self.neighbours[np.searchsorted(self.neighbours, pair)] == pair
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank, best first, and id of the piece that two symbols form; the rank is -1 where they form none."""
+        pair = np.where((left < 0) | (right < 0), -1, (left << 32) + right)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], -1), self.joined[at]
+
+    def join(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Join symbols within the parts that begin at ``starts``, best pair first, leftmost among equals.
+
+        Returns the symbols where they begin, and -2 in the places that joined ones cover.
+        """
+        out, place = symbols.copy(), np.arange(len(symbols))
+        ends = np.zeros(len(symbols), bool)
+        ends[np.append(starts[1:], len(symbols)) - 1] = True
+        rank, joined = self.find(symbols, np.append(symbols[1:], -1))
+        rank[ends] = -1
+        while len(symbols):
+            # The lowest of rank and position tells each part's next pair.
+            best = np.minimum.reduceat(np.where(rank < 0, _NO_PAIR, (rank << 32) + np.arange(len(rank))), starts)
+            going = best != _NO_PAIR
+            at = best[going] & 0xFFFFFFFF
+            symbols[at] = joined[at]
+            out[place[at]], out[place[at + 1]] = joined[at], -2
+            ends[at] = ends[at + 1]
+            sizes = np.diff(np.append(starts, len(symbols)))
+            kept = np.repeat(going, sizes)
+            kept[at + 1] = False
+            at = (np.cumsum(kept) - 1)[at]
+            symbols, place, ends, rank, joined = (x[kept] for x in (symbols, place, ends, rank, joined))
+            sizes = sizes[going] - 1
+            starts = np.cumsum(sizes) - sizes
+            # Only pairs with a joined symbol have changed.
+            changed = np.concatenate([at, at[at > 0] - 1])
+            rank[changed], joined[changed] = self.find(symbols[changed], symbols[np.minimum(changed + 1, len(symbols) - 1)])
+            rank[changed[ends[changed]]] = -1
+        return out
+
+
 class PieceCodec:
     """Encoder and decoder for one model; texts get no begin token."""
 
@@ -67,33 +141,54 @@ class PieceCodec:
         self.bytes_of |= {i: b"" for i in ids if self.library.is_control(i)}
         self.bytes_of |= {i: " ⁇ ".encode() for i in ids if self.library.is_unknown(i)}
         self.costs = {piece: -score for piece, score in self.vocabulary.scores.items()}
+        self.pairs = PairTable(self.vocabulary)
+        self.byte_ids = np.array([self.vocabulary.byte_ids[value] for value in range(256)])
         self.forget()
 
     def forget(self) -> None:
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.remembered = 0
 
-    def _part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            ids: list[int] = []
-            for symbol in join_symbols(part, self.costs):
-                piece = self.vocabulary.ids.get(symbol)
-                ids += [piece] if piece is not None else [self.vocabulary.byte_ids[b] for b in symbol.encode()]
-            found = pack(f"<{len(ids)}i", *ids)
-            if len(part) < 64:
-                self.parts[part] = found
-                self.remembered += len(part)
-        return found
-
-    def word_ids(self, word: str) -> bytes:
-        return b"".join(map(self._part, self.vocabulary.parts(SPACE + word)))
+    def words_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, before which a space mark is put."""
+        if not words:
+            return []
+        marked = SPACE + SPACE.join(words)
+        codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        begins = np.cumsum(sizes) - sizes
+        # Parts: nothing is joined between characters that no piece holds side by side.
+        cut = np.ones(len(codes), bool)
+        cut[1:] = ~self.pairs.are_neighbours(codes[:-1], codes[1:])
+        cut[begins] = True
+        starts = np.flatnonzero(cut)
+        lengths = np.diff(np.append(starts, len(codes)))
+        symbols = self.pairs.symbols(codes)
+        short = (lengths > 1) & (lengths <= LONG_PART)
+        inside = np.repeat(short, lengths)
+        symbols[inside] = self.pairs.join(symbols[inside], np.cumsum(lengths[short]) - lengths[short])
+        for start, length in zip(starts[lengths > LONG_PART].tolist(), lengths[lengths > LONG_PART].tolist()):
+            joined = join_symbols(marked[start : start + length], self.costs)
+            at = start + np.cumsum([0, *map(len, joined[:-1])])
+            symbols[start : start + length] = -2
+            symbols[at] = [self.vocabulary.ids.get(symbol, -1) for symbol in joined]
+        # Characters without a piece are written as the ids of their bytes.
+        unknown = codes[symbols == -1]
+        widths = (symbols != -2).astype(np.int64)
+        widths[symbols == -1] += (unknown >= 0x80).astype(np.int64) + (unknown >= 0x800) + (unknown >= 0x10000)
+        ids = np.repeat(symbols, widths)
+        ids[ids == -1] = self.byte_ids[np.frombuffer("".join(map(chr, unknown.tolist())).encode(), np.uint8)]
+        packed, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(np.add.reduceat(widths, begins))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def learn(self, words: set[str]) -> None:
         """Encode words not seen before and compare them with the library's ids."""
         new = [word for word in words if word not in self.words]
-        ours = [self.word_ids(word) for word in new]
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[k : k + WORDS_AT_ONCE])
+
+    def _learn(self, new: list[str]) -> None:
+        ours = self.words_ids(new)
         self.words.update(zip(new, ours))
         self.remembered += sum(map(len, new))
         # The library gives no ids for an empty text, so the lone space is not compared.
@@ -138,7 +233,7 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(sent.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_AT_ONCE):
             encoded = codec.encode([text or "" for text in batch.column("text").to_pylist()])
             bounds = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(encoded)))
