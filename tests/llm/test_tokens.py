@@ -46,6 +46,20 @@ def test_new_words_are_joined_together(library, monkeypatch):
     assert all(len(part) > piece_codec.LONG_PART for part in joined_alone)
 
 
+def test_words_in_use_are_not_asked_for_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, asked = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), []
+    library, encoder = Tokenizer.from_file(path), token_files.WordTokenizer(open(path, encoding="utf-8").read())
+    ask = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: asked.extend(texts) or ask(texts))
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    for text in ["Usual é1 don't, x'S!?", "usual ÉTÉ### क़a new", "Usual again\n\n12 'll", "usual other"]:
+        (ids,) = encoder.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum("usual" in text for text in asked) == 1
+
+
 def test_token_files_give_back_single_documents(spark, tmp_path):
     from tokenizers import Tokenizer
 

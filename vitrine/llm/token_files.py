@@ -13,10 +13,14 @@ those alone; any zstandard tool unpacks the whole file.
 
 from __future__ import annotations
 
+import json
+import os
+import string
 import struct
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +33,15 @@ from vitrine.llm.word_arrays import SLICE_BYTES, slices
 from vitrine.session import ship_package
 from vitrine.sources.files import filesystem_for
 
-# Words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED = 500_000
+# When a Python worker has met so many words, it forgets those not met since the last time.
+REMEMBERED = 200_000
+# Bytes of text encoded at once, and words that the library gets as one text.
+TEXT_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 64
 # Text that one file covers, about.
 FILE_BYTES = 32 << 20
 
 # Marks that may follow a word.
-_MARKS = ".,;:!?"
+_MARKS = string.punctuation
 
 _IDS_MAGIC, _TABLE_MAGIC, _TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
@@ -56,38 +62,67 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        if self._ids(["a B.,\n c"]) != [b"".join(self._ids(["a", "b", ".,", "c"]))]:
-            raise ValueError("the tokenizer must drop white space, take marks apart from letters and ignore case")
-        self.known: dict[str, bytes] = {"": b""}
+        if any(self._ids([first + marks]) != [b"".join(self._ids([first, marks]))] for first, marks in (("a B.,\n ", "c"), ("ab", _MARKS), *(("s", mark) for mark in _MARKS))):
+            raise ValueError("the tokenizer must drop white space and take marks apart from letters")
+        if self._ids(["a B"]) != [b"".join(self._ids(["a", "b"]))]:
+            raise ValueError("the tokenizer must ignore case")
+        # Tokens that end a run of letters, if the vocabulary tells them apart.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.library.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        """The library's ids of each text."""
+        ids = [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, ids))]
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _letters_ids(self, words: list[str]) -> list[bytes]:
+        """The library's ids of words of letters, many of which it gets as one text."""
+        packed = b"".join(self._ids([" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]))
+        ends = (4 * np.flatnonzero(self.ends[np.frombuffer(packed, "<u4")]) + 4).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(words) else self._ids(words)
+
+    def _missing(self, words: set[str]) -> list[str]:
+        """Words not known yet; those known before the last forgetting are kept for longer."""
+        missing = words.difference(self.known)
+        self.known.update({word: self.older[word] for word in missing & self.older.keys()})
+        return list(missing.difference(self.older))
 
     def _learn(self, words: set[str]) -> None:
-        """Ask the library for new words, those of ASCII letters in lower case and without the marks after them."""
-        known, split = self.known, {}
-        for word in words:
-            if word not in known:
-                letters = word.rstrip(_MARKS)
-                if letters.isascii() and letters.isalpha():
-                    split[word] = (letters.lower(), word[len(letters) :])
-                else:
-                    split[word] = (word, "")
-        new = list({part for parts in split.values() for part in parts}.difference(known))
-        known.update(zip(new, self._ids(new)))
-        known.update({word: known[first] + known[marks] for word, (first, marks) in split.items()})
+        """Ask the library for new words, those of letters without the marks after them and, if ASCII, in lower case."""
+        whole, first, marks, others = [], [], [], set()
+        for word in self._missing(words):
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha():
+                whole.append(word)
+                first.append(letters.lower() if letters.isascii() else letters)
+                marks.append(word[len(letters) :])
+            else:
+                others.add(word)
+        others.update(self._missing(set(marks)))
+        self.known.update(zip(others, self._ids(list(others))))
+        new = self._missing(set(first))
+        self.known.update(zip(new, self._letters_ids(new)))
+        ids = self.known.__getitem__
+        self.known.update(zip(whole, map(bytes.__add__, map(ids, first), map(ids, marks))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
+            self.known, self.older = {}, self.known
         self._learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
+    # Tasks already keep all cores busy; more threads in each only wait for one another.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
@@ -167,7 +202,7 @@ def write_token_files(
         encoder, (files, base) = _tokenizer(sent.value), filesystem_for(folder)
         name = f"part-{TaskContext.get().partitionId():08d}.ids.zst"
         hidden, stream, writer, n_tokens = f"{base}/.{name}.{uuid.uuid4().hex}", None, None, 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_AT_ONCE):
             if stream is None:
                 files.create_dir(base, recursive=True)
                 stream = files.open_output_stream(hidden, compression=None)
